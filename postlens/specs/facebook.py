@@ -1,0 +1,76 @@
+"""Facebook post spec, version 1.0.0."""
+
+from postlens.specs import MappingSpec, c, f, register_spec
+
+# Source path, target column, type, preprocessing steps, validation, max length, default.
+FIELDS = (
+    f("post_id", "post_id", "STRING", check="non_empty_string", required=True),
+    f("url", "post_url", "STRING", check="url_format", required=True),
+    f("shortcode", "post_shortcode", "STRING"),
+    f("content", "post_content", "STRING", "clean_text", "remove_extra_whitespace", max_len=50000),
+    f("post_type", "post_type", "STRING", default="Post"),
+    f("hashtags", "hashtags", "ARRAY<STRING>", "normalize_hashtags"),
+    f("date_posted", "date_posted", "TIMESTAMP", "parse_iso_timestamp", required=True),
+    f("date_posted", "grouped_date", "DATE", "extract_date_only", required=True),
+    f("user_url", "user_url", "STRING", check="url_format"),
+    f("user_username_raw", "user_username", "STRING", "clean_username"),
+    f("profile_id", "user_profile_id", "STRING"),
+    f("page_name", "page_name", "STRING"),
+    f("page_category", "page_category", "STRING"),
+    f("page_is_verified", "page_verified", "BOOL", default=False),
+    f("page_followers", "page_followers", "INT64", "safe_int", default=0),
+    f("page_likes", "page_likes", "INT64", "safe_int", default=0),
+    f("likes", "likes", "INT64", "safe_int", default=0),
+    f("num_comments", "comments", "INT64", "safe_int", default=0),
+    f("num_shares", "shares", "INT64", "safe_int", default=0),
+    f("num_likes_type", "likes_breakdown", "STRING", "json_to_string"),
+    f("count_reactions_type", "reactions_by_type", "STRING", "json_to_string"),
+    f("video_view_count", "video_views", "INT64", "safe_int", default=0),
+    f("attachments", "attachments", "STRING", "json_to_string"),
+    f("post_external_image", "primary_image_url", "STRING", check="url_format"),
+    f("header_image", "header_image_url", "STRING", check="url_format"),
+    f("avatar_image_url", "avatar_url", "STRING", check="url_format"),
+    f("page_intro", "page_intro", "STRING", "clean_text"),
+    f("page_logo", "page_logo", "STRING", check="url_format"),
+    f("page_external_website", "page_website", "STRING", check="url_format"),
+    f("page_phone", "page_phone", "STRING"),
+    f("page_email", "page_email", "STRING", check="email_format"),
+    f("page_creation_time", "page_creation_date", "TIMESTAMP", "parse_iso_timestamp"),
+    f("about", "page_address", "STRING", "extract_address_from_about"),
+    f("page_reviews_score", "page_reviews_score", "FLOAT64", "safe_float"),
+    f("page_reviewers_amount", "page_reviewers_count", "INT64", "safe_int", default=0),
+    f("privacy_and_legal_info", "privacy_legal_info", "STRING", "clean_text"),
+    f("delegate_page_id", "delegate_page_id", "STRING"),
+    f("page_price_range", "price_range", "STRING"),
+    f("page_url", "page_direct_url", "STRING", check="url_format"),
+    f("about", "about_sections", "STRING", "json_to_string"),
+    f("is_sponsored", "contains_sponsored", "BOOL", default=False),
+    f("active_ads_urls", "active_ads_urls", "ARRAY<STRING>"),
+    f("link_description_text", "link_description", "STRING", "clean_text"),
+    f("following", "following_status", "BOOL", default=False),
+    f("is_page", "is_page", "BOOL", default=False),
+    f("profile_handle", "profile_handle", "STRING", "clean_username"),
+    f("timestamp", "crawl_timestamp", "TIMESTAMP", "parse_iso_timestamp"),
+    f("input", "original_input", "STRING", "json_to_string"),
+    f("input.start_date", "date_range_start", "STRING"),
+    f("input.end_date", "date_range_end", "STRING"),
+    f("input.num_of_posts", "post_limit", "INT64", "safe_int"),
+    f("input.include_profile_data", "include_profile_data", "BOOL"),
+    f("input.url", "source_url", "STRING", check="url_format"),
+)
+
+# Computed column, type, computation.
+COMPUTED = (
+    c("total_reactions", "INT64", "sum_reactions_by_type"),
+    c("media_count", "INT64", "count_attachments"),
+    c("has_video", "BOOL", "check_video_attachments"),
+    c("has_image", "BOOL", "check_image_attachments"),
+    c("text_length", "INT64", "calculate_text_length"),
+    c("language", "STRING", "detect_language"),
+    c("sentiment_score", "FLOAT64", "calculate_sentiment"),
+    c("data_quality_score", "FLOAT64", "calculate_data_quality"),
+)
+
+SPEC = register_spec(MappingSpec(
+    platform="facebook", version="1.0.0", id_source="post_id", fields=FIELDS, computed=COMPUTED,
+    required=("post_id", "post_url", "date_posted"), min_quality=0.3))

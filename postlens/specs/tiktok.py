@@ -1,0 +1,76 @@
+"""TikTok post spec, version 1.0.0."""
+
+from postlens.specs import MappingSpec, c, f, register_spec
+
+# Source path, target column, type, preprocessing steps, validation, max length, default.
+FIELDS = (
+    f("id", "video_id", "STRING", check="non_empty_string", required=True),
+    f("webVideoUrl", "video_url", "STRING", check="url_format", required=True),
+    f("text", "description", "STRING", "clean_text", max_len=2200),
+    f("textLanguage", "text_language", "STRING"),
+    f("hashtags", "hashtags", "ARRAY<STRING>", "extract_hashtag_names"),
+    f("mentions", "mentions", "ARRAY<STRING>", "extract_mention_names"),
+    f("createTimeISO", "date_posted", "TIMESTAMP", "parse_iso_timestamp", required=True),
+    f("createTimeISO", "grouped_date", "DATE", "extract_date_only", required=True),
+    f("authorMeta.profileUrl", "user_url", "STRING", check="url_format"),
+    f("authorMeta.name", "user_username", "STRING"),
+    f("authorMeta.nickName", "author_name", "STRING", "clean_username"),
+    f("authorMeta.id", "user_profile_id", "STRING"),
+    f("authorMeta.verified", "author_verified", "BOOL", default=False),
+    f("authorMeta.fans", "author_follower_count", "INT64", "safe_int", default=0),
+    f("authorMeta.following", "author_following_count", "INT64", "safe_int", default=0),
+    f("authorMeta.video", "author_video_count", "INT64", "safe_int", default=0),
+    f("authorMeta.heart", "author_heart_count", "INT64", "safe_int", default=0),
+    f("authorMeta.region", "author_region", "STRING"),
+    f("authorMeta.friends", "author_friends_count", "INT64", "safe_int", default=0),
+    f("authorMeta.commerceUserInfo.commerceUser", "is_commerce_user", "BOOL", default=False),
+    f("authorMeta.commerceUserInfo.category", "business_category", "STRING"),
+    f("authorMeta.ttSeller", "is_tiktok_seller", "BOOL", default=False),
+    f("playCount", "play_count", "INT64", "safe_int", default=0),
+    f("diggCount", "digg_count", "INT64", "safe_int", default=0),
+    f("commentCount", "comment_count", "INT64", "safe_int", default=0),
+    f("shareCount", "share_count", "INT64", "safe_int", default=0),
+    f("collectCount", "collect_count", "INT64", "safe_int", default=0),
+    f("videoMeta.coverUrl", "video_cover_url", "STRING", check="url_format"),
+    f("videoMeta.duration", "duration_seconds", "INT64", "safe_int"),
+    f("videoMeta.width", "video_width", "INT64", "safe_int"),
+    f("videoMeta.height", "video_height", "INT64", "safe_int"),
+    f("videoMeta.bitrate", "video_bitrate", "INT64", "safe_int"),
+    f("videoMeta.definition", "video_definition", "STRING"),
+    f("videoMeta.format", "video_format", "STRING"),
+    f("videoMeta.originalCoverUrl", "original_cover_url", "STRING", check="url_format"),
+    f("videoMeta.subtitleLinks", "subtitle_links", "STRING", "json_to_string"),
+    f("authorMeta.signature", "author_signature", "STRING", "clean_text", max_len=1000),
+    f("authorMeta.avatar", "author_avatar_url", "STRING", check="url_format"),
+    f("authorMeta.originalAvatarUrl", "author_original_avatar_url", "STRING", check="url_format"),
+    f("isAd", "is_ad", "BOOL", default=False),
+    f("isSponsored", "is_sponsored", "BOOL", default=False),
+    f("isSlideshow", "is_slideshow", "BOOL", default=False),
+    f("isPinned", "is_pinned", "BOOL", default=False),
+    f("createTime", "create_time_unix", "INT64", "safe_int"),
+    f("detailedMentions", "detailed_mentions", "STRING", "json_to_string"),
+    f("effectStickers", "effect_stickers", "ARRAY<STRING>"),
+    f("mediaUrls", "media_urls", "ARRAY<STRING>"),
+    f("fromProfileSection", "from_profile_section", "STRING"),
+    f("input", "crawl_input_data", "STRING"),
+    f("musicMeta.musicId", "music_id", "STRING"),
+    f("musicMeta.musicName", "music_title", "STRING", max_len=500),
+    f("musicMeta.musicAuthor", "music_author", "STRING", max_len=200),
+    f("musicMeta.musicOriginal", "is_original_sound", "BOOL", default=False),
+    f("musicMeta.playUrl", "music_play_url", "STRING", check="url_format"),
+    f("musicMeta.coverMediumUrl", "music_cover_url", "STRING", check="url_format"),
+)
+
+# Computed column, type, computation.
+COMPUTED = (
+    c("total_engagement", "INT64", "sum_tiktok_engagement"),
+    c("engagement_rate", "FLOAT64", "calculate_tiktok_engagement_rate"),
+    c("has_music", "BOOL", "check_has_music"),
+    c("video_aspect_ratio", "STRING", "calculate_aspect_ratio"),
+    c("hashtag_count", "INT64", "count_hashtags"),
+    c("data_quality_score", "FLOAT64", "calculate_tiktok_data_quality"),
+)
+
+SPEC = register_spec(MappingSpec(
+    platform="tiktok", version="1.0.0", id_source="id", fields=FIELDS, computed=COMPUTED,
+    required=("video_id", "video_url", "date_posted"), min_quality=0.3))

@@ -1,0 +1,66 @@
+"""YouTube video spec, version 1.0.0."""
+
+from postlens.specs import MappingSpec, c, f, register_spec
+
+# Source path, target column, type, preprocessing steps, validation, max length, default.
+FIELDS = (
+    f("id", "video_id", "STRING", check="non_empty_string", required=True),
+    f("url", "video_url", "STRING", check="url_format", required=True),
+    f("title", "title", "STRING", "clean_text", "remove_extra_whitespace", max_len=100, required=True),
+    f("text", "description", "STRING", "clean_text", "remove_extra_whitespace", max_len=5000),
+    f("hashtags", "hashtags", "ARRAY<STRING>", "normalize_hashtags"),
+    f("descriptionLinks", "description_links", "STRING", "json_to_string"),
+    f("commentsTurnedOff", "comments_turned_off", "BOOL", default=False),
+    f("isAgeRestricted", "is_age_restricted", "BOOL", default=False),
+    f("isMembersOnly", "is_members_only", "BOOL", default=False),
+    f("type", "content_type", "STRING"),
+    f("date", "published_at", "TIMESTAMP", "parse_iso_timestamp", required=True),
+    f("date", "grouped_date", "DATE", "extract_date_only", required=True),
+    f("channelUrl", "channel_url", "STRING", check="url_format"),
+    f("channelId", "channel_id", "STRING", required=True),
+    f("channelName", "channel_name", "STRING", "clean_text", required=True),
+    f("isChannelVerified", "channel_verified", "BOOL", default=False),
+    f("numberOfSubscribers", "channel_subscriber_count", "INT64", "safe_int", default=0),
+    f("channelAvatarUrl", "channel_avatar_url", "STRING", check="url_format"),
+    f("channelBannerUrl", "channel_banner_url", "STRING", check="url_format"),
+    f("channelUsername", "channel_username", "STRING", "clean_username"),
+    f("channelDescription", "channel_description", "STRING", "clean_text", max_len=5000),
+    f("channelJoinedDate", "channel_joined_date", "STRING", "clean_text"),
+    f("channelLocation", "channel_location", "STRING", "clean_text"),
+    f("channelTotalVideos", "channel_total_videos", "INT64", "safe_int", default=0),
+    f("channelTotalViews", "channel_total_views", "INT64", "safe_int", default=0),
+    f("channelDescriptionLinks", "channel_description_links", "STRING", "json_to_string"),
+    f("aboutChannelInfo", "about_channel_info", "STRING", "json_to_string"),
+    f("fromChannelListPage", "from_page", "STRING"),
+    f("fromYTUrl", "source_url", "STRING", check="url_format"),
+    f("inputChannelUrl", "input_url", "STRING", check="url_format"),
+    f("input", "crawl_input", "STRING"),
+    f("viewCount", "view_count", "INT64", "safe_int", default=0),
+    f("likes", "like_count", "INT64", "safe_int", default=0),
+    f("commentsCount", "comment_count", "INT64", "safe_int", default=0),
+    f("subtitles", "subtitles", "STRING"),
+    f("formats", "formats", "STRING", "json_to_string"),
+    f("order", "video_order", "INT64", "safe_int"),
+    f("thumbnailUrl", "thumbnail_url", "STRING", check="url_format"),
+    f("duration", "duration", "STRING", "clean_text"),
+    f("location", "location", "STRING", "clean_text", max_len=200),
+    f("isMonetized", "is_monetized", "BOOL", default=False),
+)
+
+# Computed column, type, computation.
+COMPUTED = (
+    c("total_engagement", "INT64", "sum_youtube_engagement"),
+    c("engagement_rate", "FLOAT64", "calculate_youtube_engagement_rate"),
+    c("duration_seconds", "INT64", "parse_youtube_duration"),
+    c("is_short", "BOOL", "check_is_youtube_short"),
+    c("text_length", "INT64", "calculate_text_length"),
+    c("title_length", "INT64", "calculate_title_length"),
+    c("language", "STRING", "detect_language"),
+    c("sentiment_score", "FLOAT64", "calculate_sentiment"),
+    c("data_quality_score", "FLOAT64", "calculate_youtube_data_quality"),
+)
+
+SPEC = register_spec(MappingSpec(
+    platform="youtube", version="1.0.0", id_source="id", fields=FIELDS, computed=COMPUTED,
+    required=("video_id", "video_url", "title", "channel_id", "channel_name", "published_at"), min_quality=0.4,
+    aliases={"date_posted": "published_at"}))
