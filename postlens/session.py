@@ -56,21 +56,21 @@ def apply_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (a shared, fault-tolerant file system).  Only
-    when it is unset -- a local test session -- a fresh private folder is
+    On a cluster this must be set to a shared, fault-tolerant file system.
+    Only when it is unset in a local session (tests) a fresh private folder is
     created and recorded in the session so later calls agree.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    current = tempfile.mkdtemp(prefix="postlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+        current = sc.getCheckpointDir()
+    if not current:
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        current = tempfile.mkdtemp(prefix="postlens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current
 
 
