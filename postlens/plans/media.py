@@ -31,11 +31,16 @@ def raw_date_text(post, platform):
             .when(platform == F.lit("youtube"), as_text(member(post, "date"))))
 
 
-def posts_with_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    posts = MD.with_items(P.supported_posts(spark, base_dir))
+def items_of_posts(crawl_posts: DataFrame) -> DataFrame:
+    """Raw posts of supported platforms with their ``items`` array, ``post_id`` and ``upload_date``."""
+    posts = MD.with_items(crawl_posts.where(F.col("platform").isin(*P.PLATFORMS)))
     return posts.withColumn("upload_date", upload_date(raw_date_text(F.col("post"), F.col("platform"))))
 
 
+def posts_with_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return items_of_posts(P.crawl_posts(spark, base_dir))
+
+
 CONTEXT = ["snapshot_path", "line_no", "elem_pos", "crawl_id", "snapshot_id", "platform", "competitor", "brand",
            "category", "publish_time", "upload_date"]
 
@@ -88,7 +93,10 @@ def media_download_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def media_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted crawl with a supported platform: posts, posts with media, items by type."""
-    posts = posts_with_items(spark, base_dir)
+    return summary_from(posts_with_items(spark, base_dir), P.crawls(spark, base_dir))
+
+
+def summary_from(posts: DataFrame, crawls: DataFrame) -> DataFrame:
 
     def n(*types):
         return F.size(F.filter("items", lambda i: i["type"].isin(*types)))
@@ -98,7 +106,7 @@ def media_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.size("items")).alias("items"), F.sum(n("video")).alias("videos"),
         F.sum(n("image", "thumbnail", "profile_image")).alias("images"),
         F.sum(n("thumbnail")).alias("thumbnails"), F.sum(n("banner_image")).alias("banners"))
-    crawls = P.crawls(spark, base_dir).where(F.col("platform").isin(*P.PLATFORMS)).select("crawl_id")
+    crawls = crawls.where(F.col("platform").isin(*P.PLATFORMS)).select("crawl_id")
     out = crawls.join(per_crawl, "crawl_id", "left")
     return out.select("crawl_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
                                     ("posts", "posts_with_media", "items", "videos", "images", "thumbnails",
@@ -131,10 +139,14 @@ def _ordered_list(value, *order):
 
 def media_batch_manifest(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One media batch event per crawl with media: items in order, counts by type and the batch plan."""
-    crawls = P.crawls(spark, base_dir).select("crawl_id", "snapshot_id", "platform", "competitor", "brand",
-                                              "category")
-    plan = _plan_columns(media_batch_summary(spark, base_dir), crawls, as_of)
-    items = item_rows(spark, base_dir)
+    crawls = P.crawls(spark, base_dir)
+    posts = posts_with_items(spark, base_dir)
+    return manifest_from(summary_from(posts, crawls), crawls, MD.explode_items(posts, CONTEXT), as_of)
+
+
+def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of: dt.date) -> DataFrame:
+    crawls = crawls.select("crawl_id", "snapshot_id", "platform", "competitor", "brand", "category")
+    plan = _plan_columns(summary, crawls, as_of)
     order = (F.col("line_no"), F.col("elem_pos"), F.col("item_pos"))
     item_struct = F.struct("media_id", "type", "url", "thumbnail_url", "duration", "post_id")
 

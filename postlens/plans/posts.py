@@ -28,13 +28,17 @@ def crawls(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.accepted_crawls(read_table(spark, base_dir, "crawl_messages"))
 
 
+def crawl_posts_from_crawls(crawls: DataFrame, lines: DataFrame) -> DataFrame:
+    """Raw posts of snapshot lines joined to the crawl that announced their file."""
+    ctx = crawls.select(
+        F.col("gcs_path").alias("snapshot_path"), "crawl_id", "snapshot_id", "platform", "competitor", "brand",
+        "category", "crawl_date", "publish_time", "message_id")
+    return S.raw_posts(lines).join(ctx, "snapshot_path")
+
+
 def crawl_posts_from(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """Raw posts joined to the crawl that announced their snapshot file."""
-    ctx = M.accepted_crawls(messages).select(
-        "gcs_path", "crawl_id", "snapshot_id", "platform", "competitor", "brand", "category", "crawl_date",
-        "publish_time", "message_id")
-    posts = S.raw_posts(lines)
-    return posts.join(ctx, posts["snapshot_path"] == ctx["gcs_path"]).drop("gcs_path")
+    """Raw posts joined to the accepted crawl that announced their snapshot file."""
+    return crawl_posts_from_crawls(M.accepted_crawls(messages), lines)
 
 
 def crawl_posts(spark: SparkSession, base_dir: str) -> DataFrame:

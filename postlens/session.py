@@ -68,7 +68,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not (sc.master or "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         current = tempfile.mkdtemp(prefix="postlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        try:
+            spark.conf.set("spark.checkpoint.dir", current)
+        except Exception:  # some deployments reject runtime changes of core settings
+            pass
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current
