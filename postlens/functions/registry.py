@@ -38,9 +38,11 @@ class Value(NamedTuple):
 class ComputeContext:
     raw: Column
     columns: tuple[str, ...]
+    accessed: set[str] = field(default_factory=set)
 
     def col(self, name: str) -> Column:
-        """A mapped column, or NULL when the spec does not produce it."""
+        """A mapped column, or NULL when the spec does not produce it (yet)."""
+        self.accessed.add(name)
         return F.col(name) if name in self.columns else F.lit(None)
 
 

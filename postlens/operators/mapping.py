@@ -82,17 +82,22 @@ def _to_type(value: Value, spark_type: str) -> Column:
     return value.col.try_cast(spark_type)
 
 
-def preprocessed(rule: FieldRule, raw: Column, registry: FunctionRegistry) -> Value:
-    """The rule's value after its preprocessing steps, before validation."""
-    value = Value(J.member(raw, rule.source), "variant")
+def preprocessed(rule: FieldRule, raw: Column, registry: FunctionRegistry, source: Column | None = None) -> Value:
+    """The rule's value after its preprocessing steps, before validation.
+
+    ``source`` is the already-extracted raw value at the rule's path, when the
+    caller has one; otherwise it is read from ``raw``.
+    """
+    value = Value(source if source is not None else J.member(raw, rule.source), "variant")
     for step in rule.steps:
         value = registry.preprocessing[step](value)
     return value
 
 
-def field_expression(rule: FieldRule, raw: Column, registry: FunctionRegistry = DEFAULT_REGISTRY) -> Column:
+def field_expression(rule: FieldRule, raw: Column, registry: FunctionRegistry = DEFAULT_REGISTRY,
+                     source: Column | None = None) -> Column:
     spark_type = SPARK_TYPES.get(rule.type.upper(), "string")
-    value = preprocessed(rule, raw, registry)
+    value = preprocessed(rule, raw, registry, source)
     out = _to_type(value, spark_type)
     if rule.validation:
         default = F.lit(rule.default).cast(spark_type) if rule.default is not None else F.lit(None).cast(spark_type)
@@ -102,6 +107,31 @@ def field_expression(rule: FieldRule, raw: Column, registry: FunctionRegistry =
     return out.alias(rule.target)
 
 
+_COMPILED: dict[tuple, tuple[list[Column], list[str]]] = {}
+
+
+def _compiled_fields(spec: MappingSpec, registry: FunctionRegistry, src_items: tuple) -> tuple[list[Column], list[str]]:
+    """Column expressions of a spec's mapped fields, built once per spec and registry.
+
+    The expressions only refer to the extracted ``__src<i>`` columns by name, so
+    the same unresolved expressions serve every DataFrame the spec is applied
+    to; building them is the costly part of planning a mapping.
+    """
+    key = (spec.platform, spec.version, id(spec), id(registry), src_items)
+    if key not in _COMPILED:
+        src_col = dict(src_items)
+        mapped: list[Column] = []
+        targets: list[str] = []
+        for rule in spec.fields:
+            if rule.target in targets:
+                continue
+            targets.append(rule.target)
+            mapped.append(field_expression(rule, F.col("__raw"), registry, F.col(src_col[rule.source])))
+        _COMPILED[key] = (mapped, targets)
+    mapped, targets = _COMPILED[key]
+    return list(mapped), list(targets)
+
+
 def map_records(posts: DataFrame, spec: MappingSpec, *, lexicon: DataFrame | None = None, as_of=DEFAULT_AS_OF,
                 key_cols: Sequence[str] = ("snapshot_path", "line_no", "elem_pos"), post_col: str = "post",
                 registry: FunctionRegistry = DEFAULT_REGISTRY, keep_scores: bool = False) -> DataFrame:
@@ -115,40 +145,53 @@ def map_records(posts: DataFrame, spec: MappingSpec, *, lexicon: DataFrame | Non
     """
     registry.check(spec)
     raw = F.col(post_col)
+    sources = spec.mapped_sources
+    if spec.id_source not in sources:
+        sources = [*sources, spec.id_source]
+    src_col = {src: f"__src{i}" for i, src in enumerate(sources)}
     ctx_cols = [F.col(c) if c in posts.columns else F.lit(None).cast("string").alias(c) for c in CONTEXT_COLUMNS]
-    post_key = J.as_text(J.member(raw, spec.id_source))
+    # Stage 1: read every source path once; later stages refer to these columns.
+    extracted = posts.select(*[F.col(k) for k in key_cols], *ctx_cols, raw.alias("__raw"),
+                             *[J.member(raw, src).alias(name) for src, name in src_col.items()])
+    post_key = J.as_text(F.col(src_col[spec.id_source]))
     header = [
         *[F.col(k) for k in key_cols],
         F.concat(F.coalesce(post_key, F.lit("")), F.lit("_"), F.col("crawl_id")).alias("id"),
-        *ctx_cols,
+        *[F.col(c) for c in CONTEXT_COLUMNS],
         _as_of_literal(as_of).alias("processed_date"),
         F.lit(spec.version).alias("schema_version"),
         F.lit(PROCESSING_VERSION).alias("processing_version"),
     ]
-    mapped: list[Column] = []
-    targets: list[str] = []
-    for rule in spec.fields:
-        if rule.target in targets:
-            continue
-        targets.append(rule.target)
-        mapped.append(field_expression(rule, raw, registry))
+    mapped, targets = _compiled_fields(spec, registry, tuple(src_col.items()))
     base_names = [*key_cols, *CORE_COLUMNS[:-1]]
-    stage = posts.select(*header, raw.alias("__raw"), *mapped)
-    for alias, source in spec.aliases.items():
-        if alias not in targets:
-            targets.append(alias)
-            stage = stage.withColumn(alias, F.col(source))
+    # Stage 2: preprocess, validate, truncate and type every mapped column.
+    stage = extracted.select(*header, "__raw", *mapped)
+    aliases = {a: F.col(src) for a, src in spec.aliases.items() if a not in targets}
+    if aliases:
+        targets.extend(aliases)
+        stage = stage.withColumns(aliases)
+    # Stage 3: computed columns, added in dependency layers (a layer may read earlier layers).
     computed_names: list[str] = []
-    table_steps: list[tuple[str, str]] = []
-    for rule in spec.computed:
-        if rule.computation in registry.table_computations:
-            table_steps.append((rule.target, rule.computation))
-            computed_names.append(rule.target)
-            continue
-        ctx = ComputeContext(F.col("__raw"), tuple(stage.columns))
-        spark_type = SPARK_TYPES.get(rule.type.upper(), "string")
-        stage = stage.withColumn(rule.target, registry.computations[rule.computation](ctx).cast(spark_type))
-        computed_names.append(rule.target)
+    pending = [r for r in spec.computed if r.computation not in registry.table_computations]
+    targets_pending = {r.target for r in pending}
+    while pending:
+        layer: dict[str, Column] = {}
+        waiting = []
+        for rule in pending:
+            ctx = ComputeContext(F.col("__raw"), tuple(stage.columns))
+            expr = registry.computations[rule.computation](ctx)
+            if ctx.accessed & (targets_pending - set(stage.columns)) - {rule.target}:
+                waiting.append(rule)
+                continue
+            layer[rule.target] = expr.cast(SPARK_TYPES.get(rule.type.upper(), "string"))
+        if not layer:
+            raise ValueError(f"computed fields of {spec.platform}/{spec.version} depend on each other in a cycle")
+        stage = stage.withColumns(layer)
+        computed_names.extend(layer)
+        pending = waiting
+    table_steps = [(r.target, r.computation) for r in spec.computed if r.computation in registry.table_computations]
+    computed_names.extend(t for t, _ in table_steps)
+    computed_names = [r.target for r in spec.computed if r.target in computed_names]
     if table_steps:
         if lexicon is None:
             computed_names = [n for n in computed_names if n not in dict(table_steps)]

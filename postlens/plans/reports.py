@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from postlens.functions.jsonvals import present
 from postlens.plans import posts as P
 
-UPLOAD_DATE = F.coalesce(F.col("grouped_date").cast("string"), F.lit("unknown"))
+
+def _upload_date():
+    return F.coalesce(F.col("grouped_date").cast("string"), F.lit("unknown"))
 
 
 def _mapped(spark, base_dir, columns, with_language=False):
@@ -23,7 +25,7 @@ def _mapped(spark, base_dir, columns, with_language=False):
 def posts_by_upload_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mapped posts per upload date ('yyyy-MM-dd' or 'unknown') and platform; late posts keep their day."""
     m = _mapped(spark, base_dir, ["platform", "grouped_date"])
-    return m.groupBy(UPLOAD_DATE.alias("upload_date"), "platform").agg(F.count(F.lit(1)).alias("posts"))
+    return m.groupBy(_upload_date().alias("upload_date"), "platform").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def upload_date_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -211,3 +211,12 @@ def latest_run_log(spark: SparkSession, base_dir: str, n: int = 20, crawl_id: st
     return (log.orderBy(F.desc("event_timestamp"), "event_id").limit(n)
             .select("event_id", "crawl_id", "event_type", "event_timestamp", "post_count", "success",
                     "error_message"))
+
+
+#: The newest 20 run-log rows (DuckDB SQL over the ``run_history`` table), as ``latest_run_log`` returns them.
+LATEST_RUN_LOG_SQL = """
+SELECT event_id, crawl_id, event_type, event_timestamp, post_count, success, error_message
+FROM run_history
+ORDER BY event_timestamp DESC, event_id ASC
+LIMIT 20
+"""

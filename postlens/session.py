@@ -36,6 +36,7 @@ def build_session(master: str | None = None, app_name: str = "postlens",
         builder = builder.master(master)
     conf = dict(CORE_CONF)
     conf.setdefault("spark.ui.enabled", "false")
+    conf.setdefault("spark.ui.showConsoleProgress", "false")
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

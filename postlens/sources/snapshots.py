@@ -40,9 +40,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def exploded_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of each line, with ``elem_pos`` and whether it is an object."""
+    """One row per element of each line, with ``elem_pos`` and whether it is an object.
+
+    ``posexplode_outer`` is used on purpose: with the plain generator the
+    optimizer infers a ``size(elements) > 0`` filter and pushes it below the
+    projection, which would inline (and re-run) the JSON parse several times
+    per line.  Lines without elements give one row with a NULL element, which
+    the ``elem_pos`` test drops.
+    """
     return (parsed.select("snapshot_path", "line_no", "line_kind",
-                          F.posexplode("elements").alias("elem_pos", "post"))
+                          F.posexplode_outer("elements").alias("elem_pos", "post"))
+            .where(F.col("elem_pos").isNotNull())
             .select("snapshot_path", "line_no", F.col("elem_pos").cast("int").alias("elem_pos"), "post",
                     is_object(F.col("post")).alias("is_object")))
 

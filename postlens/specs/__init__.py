@@ -83,6 +83,6 @@ def platforms() -> list[str]:
 
 
 def _load_builtin() -> None:
-    from postlens.specs import facebook, tiktok, youtube  # registers on import
+    from postlens.specs import facebook, tiktok, tiktok_minimal, youtube  # registers on import
 
-    del facebook, tiktok, youtube
+    del facebook, tiktok, tiktok_minimal, youtube
