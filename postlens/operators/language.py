@@ -20,8 +20,9 @@ LETTER_RUN = r"\p{L}+"
 
 
 def tokens(body: Column) -> Column:
-    """Lower-cased maximal letter runs of a text."""
-    return F.regexp_extract_all(F.lower(F.coalesce(body, F.lit(""))), F.lit(LETTER_RUN), 0)
+    """Maximal letter runs of a text, each lower-cased (split first, so lower-casing never splits a token)."""
+    runs = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(LETTER_RUN), 0)
+    return F.transform(runs, lambda t: F.lower(t))
 
 
 def lexicon_scores(posts: DataFrame, key_cols: Sequence[str], body: Column, lexicon: DataFrame) -> DataFrame:
