@@ -16,7 +16,7 @@ from postlens.sources.tables import read_table
 def map_records(spark: SparkSession, base_dir: str, platform: str = "tiktok", version: str = "minimal",
                 as_of=DEFAULT_AS_OF) -> DataFrame:
     """Map the raw posts of a platform's crawls with the spec registered for (platform, version)."""
-    posts = P.crawl_posts(spark, base_dir).where(F.col("platform") == F.lit(platform))
+    posts = P.crawl_posts(spark, base_dir, platform)
     lexicon = read_table(spark, base_dir, "lexicon")
     return map_with_spec(posts, get_spec(platform, version), lexicon=lexicon, as_of=as_of)
 
@@ -58,7 +58,7 @@ CUSTOM_SPEC = MappingSpec(
 
 def custom_functions(spark: SparkSession, base_dir: str) -> DataFrame:
     """TikTok posts mapped with a spec that calls user-registered preprocessing and computed-field functions."""
-    posts = P.crawl_posts(spark, base_dir).where(F.col("platform") == F.lit("tiktok"))
+    posts = P.crawl_posts(spark, base_dir, "tiktok")
     m = map_with_spec(posts, CUSTOM_SPEC, registry=custom_registry())
     return m.select("snapshot_path", "line_no", "elem_pos", "crawl_id", "video_id", "video_host", "avatar_host",
                     "author_follower_count", "total_engagement", "engagement_per_thousand_followers")

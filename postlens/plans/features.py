@@ -114,7 +114,7 @@ def video_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _facebook_raw(spark, base_dir) -> DataFrame:
-    return P.crawl_posts(spark, base_dir).where(F.col("platform") == F.lit("facebook"))
+    return P.crawl_posts(spark, base_dir, "facebook")
 
 
 def reaction_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def page_address(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def description_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each YouTube video's description links as (url, text) pairs."""
-    posts = P.crawl_posts(spark, base_dir).where(F.col("platform") == F.lit("youtube"))
+    posts = P.crawl_posts(spark, base_dir, "youtube")
     return posts.select(*KEY, parse_links(J.member(F.col("post"), "descriptionLinks")).alias("links"))
 
 
@@ -147,11 +147,10 @@ MAPPED_COMMON = ["snapshot_path", "line_no", "elem_pos", "platform"]
 
 def _mapped_union(spark, base_dir, per_platform: dict[str, list[Column]], with_language=False,
                   keep_scores=False) -> DataFrame:
-    posts = P.crawl_posts(spark, base_dir)
     lexicon = read_table(spark, base_dir, "lexicon") if with_language else None
     out = None
     for platform, cols in per_platform.items():
-        m = P.map_platform(posts, platform, lexicon, keep_scores=keep_scores).select(*MAPPED_COMMON, *cols)
+        m = P.map_platform(P.crawl_posts(spark, base_dir, platform), platform, lexicon, keep_scores=keep_scores).select(*MAPPED_COMMON, *cols)
         out = m if out is None else out.unionByName(m)
     return out
 
@@ -221,9 +220,9 @@ def validate_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every mapped value that failed its validation rule, with what replaced it."""
     from postlens.operators.mapping import _passes
 
-    posts = P.crawl_posts(spark, base_dir)
     out = None
     for platform in P.PLATFORMS:
+        posts = P.crawl_posts(spark, base_dir, platform)
         spec = get_spec(platform)
         failures = []
         for rule in spec.fields:

@@ -57,7 +57,7 @@ def media_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classify_attachments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Videos and photos among each Facebook post's attachments."""
-    posts = P.crawl_posts(spark, base_dir).where(F.col("platform") == F.lit("facebook"))
+    posts = P.crawl_posts(spark, base_dir, "facebook")
     c = MD.classify_facebook_attachments(F.col("post"))
     return posts.select("snapshot_path", "line_no", "elem_pos", c.alias("c")).select(
         "snapshot_path", "line_no", "elem_pos", "c.video_count", "c.image_count", "c.has_video", "c.has_image",
@@ -187,7 +187,7 @@ def media_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def media_processing_request(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Facebook crawl: classified video and image URLs and the posts holding them."""
-    posts = P.crawl_posts(spark, base_dir).where(F.col("platform") == F.lit("facebook"))
+    posts = P.crawl_posts(spark, base_dir, "facebook")
     c = posts.select("crawl_id", "line_no", "elem_pos", MD.classify_facebook_attachments(F.col("post")).alias("c"))
     def usable(a):
         return F.filter(a, lambda u: u.isNotNull() & (u != F.lit("")))

@@ -29,21 +29,30 @@ def crawls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crawl_posts_from_crawls(crawls: DataFrame, lines: DataFrame) -> DataFrame:
-    """Raw posts of snapshot lines joined to the crawl that announced their file."""
+    """Raw posts of snapshot lines joined to the crawl that announced their file.
+
+    Lines are first semi-joined to the crawls' paths, so only lines of these
+    crawls are parsed (the crawl side is small and broadcast when its measured
+    size allows).
+    """
     ctx = crawls.select(
         F.col("gcs_path").alias("snapshot_path"), "crawl_id", "snapshot_id", "platform", "competitor", "brand",
         "category", "crawl_date", "publish_time", "message_id")
-    return S.raw_posts(lines).join(ctx, "snapshot_path")
+    own = lines.join(ctx.select("snapshot_path").distinct(), "snapshot_path", "left_semi")
+    return S.raw_posts(own).join(ctx, "snapshot_path")
 
 
-def crawl_posts_from(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """Raw posts joined to the accepted crawl that announced their snapshot file."""
-    return crawl_posts_from_crawls(M.accepted_crawls(messages), lines)
+def crawl_posts_from(messages: DataFrame, lines: DataFrame, platform: str | None = None) -> DataFrame:
+    """Raw posts joined to the accepted crawl that announced their snapshot file (optionally one platform's)."""
+    crawls = M.accepted_crawls(messages)
+    if platform is not None:
+        crawls = crawls.where(F.col("platform") == F.lit(platform))
+    return crawl_posts_from_crawls(crawls, lines)
 
 
-def crawl_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def crawl_posts(spark: SparkSession, base_dir: str, platform: str | None = None) -> DataFrame:
     return crawl_posts_from(read_table(spark, base_dir, "crawl_messages"),
-                            read_table(spark, base_dir, "snapshot_lines"))
+                            read_table(spark, base_dir, "snapshot_lines"), platform)
 
 
 def supported_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +71,7 @@ def map_platform(posts: DataFrame, platform: str, lexicon: DataFrame | None = No
 def mapped_posts(spark: SparkSession, base_dir: str, platform: str, with_language: bool = True,
                  as_of=DEFAULT_AS_OF, keep_scores: bool = False) -> DataFrame:
     lexicon = read_table(spark, base_dir, "lexicon") if with_language else None
-    return map_platform(crawl_posts(spark, base_dir), platform, lexicon, as_of, keep_scores)
+    return map_platform(crawl_posts(spark, base_dir, platform), platform, lexicon, as_of, keep_scores)
 
 
 def all_mapped(spark: SparkSession, base_dir: str, columns: list[str], with_language: bool = False,
@@ -73,11 +82,10 @@ def all_mapped(spark: SparkSession, base_dir: str, columns: list[str], with_lang
     (total_reactions for Facebook, total_engagement otherwise) are derived so
     cross-platform reports need no per-platform code.
     """
-    posts = crawl_posts(spark, base_dir)
     lexicon = read_table(spark, base_dir, "lexicon") if with_language else None
     parts = []
     for platform in PLATFORMS:
-        m = map_platform(posts, platform, lexicon, as_of)
+        m = map_platform(crawl_posts(spark, base_dir, platform), platform, lexicon, as_of)
         m = (m.withColumn("post_key", F.col(POST_KEY_COLUMN[platform]))
              .withColumn("engagement", F.col("total_reactions" if platform == "facebook" else "total_engagement")))
         parts.append(m.select(*[F.col(c) if c in m.columns else F.lit(None).alias(c) for c in columns]))

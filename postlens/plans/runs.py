@@ -163,10 +163,10 @@ def archive_manifest(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def layout_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column layout and partitioning of each platform table, taken from the mapped tables' schemas."""
-    posts = P.crawl_posts(spark, base_dir)
     lexicon = read_table(spark, base_dir, "lexicon")
     rows = []
     for platform in P.PLATFORMS:
+        posts = P.crawl_posts(spark, base_dir, platform)
         schema = T.flatten_for_table(P.map_platform(posts, platform, lexicon), platform).schema
         names = [f for f in schema.fields if f.name not in ("snapshot_path", "line_no", "elem_pos", "post_day")]
         part = T.partition_column([f.name for f in names])
