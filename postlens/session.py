@@ -26,6 +26,11 @@ CORE_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
+#: Settings only honoured when the session is created.
+STARTUP_CONF = {
+    # task output is moved into place at task commit; sinks are idempotent, so a failed job is re-run
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+}
 
 
 def build_session(master: str | None = None, app_name: str = "postlens",
@@ -34,7 +39,7 @@ def build_session(master: str | None = None, app_name: str = "postlens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(CORE_CONF)
+    conf = {**CORE_CONF, **STARTUP_CONF}
     conf.setdefault("spark.ui.enabled", "false")
     conf.setdefault("spark.ui.showConsoleProgress", "false")
     conf.update(extra_conf or {})

@@ -11,8 +11,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -35,19 +37,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 
 def append_new(df: DataFrame, path: str, key_cols: Sequence[str], partition_cols: Sequence[str] = (),
-               fmt: str = "parquet", sort_within: Sequence[str] = ()) -> int:
-    """Append rows whose key is absent from the table at ``path``; return how many were added."""
+               fmt: str = "parquet", sort_within: Sequence[str] = ()) -> None:
+    """Append rows whose key is absent from the table at ``path``.
+
+    When the table already exists the new rows are anti-joined against its
+    keys (NULL matching NULL) and checkpointed first, so the append never
+    reads the files it adds.
+    """
     spark = df.sparkSession
     existing = read_if_exists(spark, path, fmt)
     new = df
     if existing is not None and len(existing.columns) > 0:
-        new = df.join(existing.select(*key_cols).distinct(), list(key_cols), "left_anti")
-    new = new.checkpoint()
-    added = new.count()
-    if added:
-        out = new.sortWithinPartitions(*sort_within) if sort_within else new
-        writer = out.write.format(fmt).mode("append")
-        if partition_cols:
-            writer = writer.partitionBy(*partition_cols)
-        writer.save(path)
-    return added
+        old = existing.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key_cols)]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(key_cols)])
+        new = df.join(old, same, "left_anti").checkpoint()
+        if new.isEmpty():
+            return
+    out = new.sortWithinPartitions(*sort_within) if sort_within else new
+    writer = out.write.format(fmt).mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.save(path)
