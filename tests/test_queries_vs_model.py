@@ -157,3 +157,86 @@ def test_run_summary(spark, odd, inputs):
         assert got[cid]["posts_read"] == read[cid]
         assert got[cid]["error"] == err
         assert got[cid]["posts_mapped"] + got[cid]["posts_quarantined"] == read[cid]
+
+
+def test_quarantine_posts(spark, odd, inputs):
+    crawls = model.accepted_crawls(inputs["messages"])
+    by_path = {}
+    for c in crawls.values():
+        by_path.setdefault(c["gcs_path"], []).append(c)
+    expected = Counter()
+    for path, ln, line in inputs["lines"]:
+        kind, elems = model.line_elements(line)
+        cids = [c["crawl_id"] for c in by_path.get(path, [])] or [None]
+        for cid in cids:
+            if kind == "bad_json":
+                expected[(path, ln, None, cid, "bad_json")] += 1
+            elif kind == "scalar":
+                expected[(path, ln, None, cid, "not_object")] += 1
+            for i, e in enumerate(elems):
+                if not isinstance(e, dict):
+                    expected[(path, ln, i, cid, "not_object")] += 1
+    for path, ln, i, _ in model.snapshot_posts(inputs["lines"]):
+        cs = by_path.get(path, [])
+        if not cs:
+            expected[(path, ln, i, None, "no_crawl")] += 1
+        for c in cs:
+            if c["platform"] is None:
+                expected[(path, ln, i, c["crawl_id"], "no_platform")] += 1
+            elif c["platform"] not in model.PLATFORMS:
+                expected[(path, ln, i, c["crawl_id"], "unknown_platform")] += 1
+    got = Counter((r["snapshot_path"], r["line_no"], r["elem_pos"], r["crawl_id"], r["reason"])
+                  for r in features.quarantine_posts(spark, odd).collect())
+    assert got == expected
+
+
+def test_coerce_numbers_and_timestamps(spark, odd, inputs):
+    members = {"facebook": ("likes", "num_comments", "num_shares"),
+               "tiktok": ("playCount", "diggCount", "commentCount", "shareCount", "collectCount"),
+               "youtube": ("viewCount", "likes", "commentsCount")}
+    dates = {"facebook": "date_posted", "tiktok": "createTimeISO", "youtube": "date"}
+    want_nums, want_ts = {}, {}
+    for crawl, key, post in model.crawl_posts(inputs["messages"], inputs["lines"]):
+        p = crawl["platform"]
+        if p not in model.PLATFORMS:
+            continue
+        for m in members[p]:
+            present, v = model.get_path(post, m)
+            want_nums[key + (m,)] = {"value": model.safe_int(v),
+                                     "raw": json.dumps(v) if present else None}
+        present, v = model.get_path(post, dates[p])
+        text = model.jtext(v) if present else None
+        want_ts[key] = {"raw_date": text, "posted_at": model.posted_at(text), "upload_date": model.upload_date(text)}
+    got_nums = {(r["snapshot_path"], r["line_no"], r["elem_pos"], r["member"]): r.asDict()
+                for r in features.coerce_numbers(spark, odd).collect()}
+    assert set(got_nums) == set(want_nums)
+    assert all(got_nums[k]["value"] == v["value"] and same(v["raw"], got_nums[k]["raw"]) or
+               (v["raw"] is not None and json.loads(v["raw"]) == json.loads(got_nums[k]["raw"]) and
+                got_nums[k]["value"] == v["value"]) for k, v in want_nums.items())
+    got_ts = {(r["snapshot_path"], r["line_no"], r["elem_pos"]): r.asDict()
+              for r in features.post_timestamps(spark, odd).collect()}
+    assert_rows_match(want_ts, got_ts)
+
+
+def test_media_work_order_numbers_items_in_order(spark, odd):
+    rows = media.media_work_order(spark, odd).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["crawl_id"], r["category"]), []).append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: (r["line_no"], r["elem_pos"], r["item_pos"]))
+        assert [r["seq"] for r in members] == list(range(1, len(members) + 1))
+
+
+def test_sequence_within_matches_row_number_across_buckets(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from postlens.operators.media import sequence_within
+
+    # a hot group spread over many buckets, a small group, and ties broken by the second order column
+    rows = [("hot", i // 2, i % 2) for i in range(200)] + [("cold", 5, 0), ("cold", 1, 0), ("cold", 3, 1)]
+    df = spark.createDataFrame(rows, "g string, line_no long, pos int")
+    got = sequence_within(df, ["g"], ["line_no", "pos"], F.floor(F.col("line_no") / 7))
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("line_no", "pos")))
+    assert sorted(map(tuple, got.select("g", "line_no", "pos", "seq").collect())) == \
+        sorted(map(tuple, want.select("g", "line_no", "pos", "seq").collect()))
