@@ -241,3 +241,23 @@ def media_work_order(spark: SparkSession, base_dir: str) -> DataFrame:
         "snapshot_path", "line_no", "elem_pos", "item_pos", "crawl_id", "category", "seq",
         F.when(F.col("type") == F.lit("video"), F.lit("high")).otherwise(F.lit("normal")).alias("priority"),
         F.when(F.col("type") == F.lit("video"), seconds * 1.0).otherwise(F.lit(0.5)).alias("expected_size_mb"))
+
+
+def _platform_items(spark: SparkSession, base_dir: str, platform: str) -> DataFrame:
+    posts = items_of_posts(P.crawl_posts(spark, base_dir, platform))
+    return MD.explode_items(posts, CONTEXT).select(*ITEM_COLUMNS)
+
+
+def facebook_media(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media of Facebook posts: attachment videos and images, page logos and featured images."""
+    return _platform_items(spark, base_dir, "facebook")
+
+
+def tiktok_media(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media of TikTok posts: the video, its cover thumbnail and the author avatar."""
+    return _platform_items(spark, base_dir, "tiktok")
+
+
+def youtube_media(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Media of YouTube videos: the video, its thumbnail, the channel avatar and banner."""
+    return _platform_items(spark, base_dir, "youtube")

@@ -143,3 +143,29 @@ def read_inline_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts carried inside the crawl messages themselves."""
     return M.read_inline_posts(read_table(spark, base_dir, "crawl_messages")).select(
         "crawl_id", "elem_pos", "platform", F.to_json("post").alias("post"))
+
+
+def attach_crawl_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw posts stamped with the context of the crawl that announced their snapshot, and their table id."""
+    from postlens.functions.jsonvals import as_text, member
+
+    posts = crawl_posts(spark, base_dir)
+    key = F.when(F.col("platform") == F.lit("facebook"), as_text(member(F.col("post"), "post_id"))).otherwise(
+        as_text(member(F.col("post"), "id")))
+    return posts.select(
+        *POST_KEY, F.concat(F.coalesce(key, F.lit("")), F.lit("_"), F.col("crawl_id")).alias("id"), "crawl_id",
+        "snapshot_id", "platform", "competitor", "brand", "category", "crawl_date",
+        F.to_json("post").alias("post"))
+
+
+def flatten_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mapped posts of every platform in the flat table form: scalar and string-array columns only,
+    versions and score at top level, YouTube without the duplicate date_posted."""
+    from postlens.sinks.tables import flatten_for_table
+
+    lexicon = read_table(spark, base_dir, "lexicon")
+    out = None
+    for platform in PLATFORMS:
+        part = flatten_for_table(map_platform(crawl_posts(spark, base_dir, platform), platform, lexicon), platform)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out

@@ -47,6 +47,7 @@ def test_ingest_is_idempotent(spark, small, tmp_out):
     counts = {p: spark.read.parquet(p).count() for p in (out.run_log, out.outbox, out.media_tracking, out.quarantine)}
     files = sorted(os.path.relpath(os.path.join(d, f), out.archive) for d, _, fs in os.walk(out.archive)
                    for f in fs if f.endswith(".json"))
+    assert files
     second = _rows(runs.ingest_crawls(spark, small, output_dir=tmp_out), ["crawl_id"])
     assert first == second
     assert counts == {p: spark.read.parquet(p).count() for p in counts}
