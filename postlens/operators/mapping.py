@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonvals as J
+from postlens.functions.cache import cached
 from postlens.functions.registry import DEFAULT_REGISTRY, ComputeContext, FunctionRegistry, Value
 from postlens.functions.text import WHITESPACE_CLASS, truncate_text
 from postlens.functions.times import parse_post_timestamp, upload_day
@@ -107,9 +108,6 @@ def field_expression(rule: FieldRule, raw: Column, registry: FunctionRegistry =
     return out.alias(rule.target)
 
 
-_COMPILED: dict[tuple, tuple[list[Column], list[str]]] = {}
-
-
 def _compiled_fields(spec: MappingSpec, registry: FunctionRegistry, src_items: tuple) -> tuple[list[Column], list[str]]:
     """Column expressions of a spec's mapped fields, built once per spec and registry.
 
@@ -117,8 +115,7 @@ def _compiled_fields(spec: MappingSpec, registry: FunctionRegistry, src_items: t
     the same unresolved expressions serve every DataFrame the spec is applied
     to; building them is the costly part of planning a mapping.
     """
-    key = (spec.platform, spec.version, id(spec), id(registry), src_items)
-    if key not in _COMPILED:
+    def build():
         src_col = dict(src_items)
         mapped: list[Column] = []
         targets: list[str] = []
@@ -127,11 +124,36 @@ def _compiled_fields(spec: MappingSpec, registry: FunctionRegistry, src_items: t
                 continue
             targets.append(rule.target)
             mapped.append(field_expression(rule, F.col("__raw"), registry, F.col(src_col[rule.source])))
-        _COMPILED[key] = (mapped, targets)
-    mapped, targets = _COMPILED[key]
+        return mapped, targets
+
+    mapped, targets = cached(("spec-fields", spec.platform, spec.version, id(spec), id(registry), src_items), build)
     return list(mapped), list(targets)
 
 
+def _computed_layers(spec: MappingSpec, registry: FunctionRegistry, columns: list[str]) -> list[dict[str, Column]]:
+    """Computed-field expressions grouped so that each layer reads only columns of earlier stages."""
+    layers = []
+    available = list(columns)
+    pending = [r for r in spec.computed if r.computation not in registry.table_computations]
+    targets_pending = {r.target for r in pending}
+    while pending:
+        layer: dict[str, Column] = {}
+        waiting = []
+        for rule in pending:
+            ctx = ComputeContext(F.col("__raw"), tuple(available))
+            expr = registry.computations[rule.computation](ctx)
+            if ctx.accessed & (targets_pending - set(available)) - {rule.target}:
+                waiting.append(rule)
+                continue
+            layer[rule.target] = expr.cast(SPARK_TYPES.get(rule.type.upper(), "string"))
+        if not layer:
+            raise ValueError(f"computed fields of {spec.platform}/{spec.version} depend on each other in a cycle")
+        layers.append(layer)
+        available.extend(layer)
+        pending = waiting
+    return layers
+
+
 def map_records(posts: DataFrame, spec: MappingSpec, *, lexicon: DataFrame | None = None, as_of=DEFAULT_AS_OF,
                 key_cols: Sequence[str] = ("snapshot_path", "line_no", "elem_pos"), post_col: str = "post",
                 registry: FunctionRegistry = DEFAULT_REGISTRY, keep_scores: bool = False) -> DataFrame:
@@ -171,24 +193,12 @@ def map_records(posts: DataFrame, spec: MappingSpec, *, lexicon: DataFrame | Non
         targets.extend(aliases)
         stage = stage.withColumns(aliases)
     # Stage 3: computed columns, added in dependency layers (a layer may read earlier layers).
+    layers = cached(("spec-computed", spec.platform, spec.version, id(spec), id(registry), tuple(stage.columns)),
+                    lambda: _computed_layers(spec, registry, list(stage.columns)))
     computed_names: list[str] = []
-    pending = [r for r in spec.computed if r.computation not in registry.table_computations]
-    targets_pending = {r.target for r in pending}
-    while pending:
-        layer: dict[str, Column] = {}
-        waiting = []
-        for rule in pending:
-            ctx = ComputeContext(F.col("__raw"), tuple(stage.columns))
-            expr = registry.computations[rule.computation](ctx)
-            if ctx.accessed & (targets_pending - set(stage.columns)) - {rule.target}:
-                waiting.append(rule)
-                continue
-            layer[rule.target] = expr.cast(SPARK_TYPES.get(rule.type.upper(), "string"))
-        if not layer:
-            raise ValueError(f"computed fields of {spec.platform}/{spec.version} depend on each other in a cycle")
+    for layer in layers:
         stage = stage.withColumns(layer)
         computed_names.extend(layer)
-        pending = waiting
     table_steps = [(r.target, r.computation) for r in spec.computed if r.computation in registry.table_computations]
     computed_names.extend(t for t, _ in table_steps)
     computed_names = [r.target for r in spec.computed if r.target in computed_names]

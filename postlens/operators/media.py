@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.cache import cached
 from postlens.functions.durations import duration_seconds
 from postlens.functions.jsonvals import array_elements, as_text, is_object, member
 from postlens.functions.numbers import safe_int
@@ -109,8 +110,9 @@ def post_id_of(post: Column, platform: Column) -> Column:
 
 def with_items(posts: DataFrame) -> DataFrame:
     """Add ``items`` (array of media structs) and ``post_id`` to raw posts with a ``platform``."""
-    return posts.withColumn("items", media_item_array(F.col("post"), F.col("platform"))) \
-                .withColumn("post_id", post_id_of(F.col("post"), F.col("platform")))
+    items, post_id = cached("media-items", lambda: (media_item_array(F.col("post"), F.col("platform")),
+                                                     post_id_of(F.col("post"), F.col("platform"))))
+    return posts.withColumns({"items": items, "post_id": post_id})
 
 
 def explode_items(posts_with_items: DataFrame, keep: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.cache import cached
 from postlens.functions.jsonvals import array_elements, as_text, is_array, is_object, member
 from postlens.functions.text import strip_whitespace
 from postlens.functions.times import ISO_DATETIME
@@ -43,16 +44,19 @@ def _missing(c: Column) -> Column:
 
 def decode_payloads(deliveries: DataFrame) -> DataFrame:
     """Decode ``data`` and keep the parsed ``payload`` variant next to the decoded columns."""
+    first, second = cached("decode-payload-columns", _decode_columns)
+    return deliveries.select(*first).select("*", F.when(F.col("_lead") == F.lit("{"), F.col("_parsed")).alias(
+        "payload")).select(*second)
+
+
+def _decode_columns():
     data = F.col("data")
     b64_ok = data.rlike(BASE64)
     text = F.when(b64_ok, F.unbase64(data)).cast("string")
     utf8_ok = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     parsed = F.when(utf8_ok, F.try_parse_json(text))
-    stage1 = deliveries.select(
-        "message_id", "publish_time", "data", b64_ok.alias("_b64"), utf8_ok.alias("_utf8"),
-        parsed.alias("_parsed"), F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1).alias("_lead"))
-    payload = F.when(F.col("_lead") == F.lit("{"), F.col("_parsed"))
-    stage2 = stage1.select("*", payload.alias("payload"))
+    first = [F.col("message_id"), F.col("publish_time"), data, b64_ok.alias("_b64"), utf8_ok.alias("_utf8"),
+             parsed.alias("_parsed"), F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1).alias("_lead")]
     p = F.col("payload")
     body = member(p, "data")
     body_ok = is_object(body) & (F.coalesce(F.size(F.try_variant_get(body, "$", "map<string,variant>")), F.lit(0)) > 0)
@@ -67,8 +71,8 @@ def decode_payloads(deliveries: DataFrame) -> DataFrame:
               .when(_missing(fields["crawl_id"]), F.lit("missing_crawl_id"))
               .when(_missing(fields["snapshot_id"]), F.lit("missing_snapshot_id"))
               .when(_missing(fields["gcs_path"]), F.lit("missing_path")))
-    return stage2.select(
-        "message_id", "publish_time",
+    second = [
+        F.col("message_id"), F.col("publish_time"),
         as_text(member(p, "event_type")).alias("event_type"),
         *[fields[c].alias(c) for c in ("crawl_id", "snapshot_id", "gcs_path")],
         platform.alias("platform"),
@@ -76,7 +80,8 @@ def decode_payloads(deliveries: DataFrame) -> DataFrame:
         F.when(ts_text.rlike(ISO_DATETIME), ts_text.try_cast("timestamp")).alias("crawl_date"),
         F.when(p.isNotNull(), is_array(member(p, "data.posts"))).alias("has_inline_posts"),
         reason.alias("reject_reason"),
-        "payload")
+        p]
+    return first, second
 
 
 def decode_ingestion_events(messages: DataFrame) -> DataFrame:

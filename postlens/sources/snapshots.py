@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.cache import cached
 from postlens.functions.jsonvals import array_elements, is_object, member
 
 POST_KEY = ("snapshot_path", "line_no", "elem_pos")
@@ -23,9 +24,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     object) and ``elements`` (``array<variant>``, NULL when the line yields
     nothing).
     """
+    first, second = cached("snapshot-line-columns", _line_columns)
+    return lines.select("snapshot_path", "line_no", *first).select("snapshot_path", "line_no", *second)
+
+
+def _line_columns():
     v = F.try_parse_json(F.col("line"))
     lead = F.regexp_extract(F.col("line"), r"^[ \t\r\n]*(.)", 1)
-    parsed = lines.select("snapshot_path", "line_no", v.alias("v"), lead.alias("lead"))
     kind = (F.when(F.col("v").isNull(), F.lit("bad_json"))
             .when(F.col("lead") == F.lit("["), F.lit("array"))
             .when(F.col("lead") == F.lit("{"), F.lit("object"))
@@ -36,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 .when((kind == F.lit("object")) & posts.isNotNull(), array_elements(posts))
                 .when((kind == F.lit("object")) & data.isNotNull(), array_elements(data))
                 .when(kind == F.lit("object"), F.array(F.col("v"))))
-    return parsed.select("snapshot_path", "line_no", kind.alias("line_kind"), elements.alias("elements"))
+    return [v.alias("v"), lead.alias("lead")], [kind.alias("line_kind"), elements.alias("elements")]
 
 
 def exploded_elements(parsed: DataFrame) -> DataFrame:
