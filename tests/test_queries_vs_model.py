@@ -240,3 +240,33 @@ def test_sequence_within_matches_row_number_across_buckets(spark):
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("line_no", "pos")))
     assert sorted(map(tuple, got.select("g", "line_no", "pos", "seq").collect())) == \
         sorted(map(tuple, want.select("g", "line_no", "pos", "seq").collect()))
+
+
+def test_field_profiles(spark, odd, inputs):
+    from postlens.plans import profiling
+
+    records, coverage, kinds, totals = Counter(), Counter(), {}, Counter()
+    for _, _, _, post in model.snapshot_posts(inputs["lines"]):
+        p = model.detected_platform(post)
+        totals[p] += 1
+        nodes = list(model.walk(post))
+        for path, value, is_path in nodes:
+            if is_path:
+                records[(p, path)] += 1
+        for path, value, _ in nodes:
+            if model.non_empty(value):
+                coverage[(p, path)] += 1
+            k = model.kind(value)
+            if k is not None:
+                kinds.setdefault((p, path), set()).add(k)
+    got = {(r["platform"], r["path"]): r["records"] for r in profiling.field_paths(spark, odd).collect()}
+    assert got == dict(records)
+    cov = {(r["platform"], r["path"]): r.asDict() for r in profiling.field_coverage(spark, odd).collect()}
+    assert set(cov) == set(records)
+    for key, row in cov.items():
+        assert row["total_posts"] == totals[key[0]]
+        assert row["non_empty"] == coverage[key]
+        assert len(row["samples"]) == min(3, coverage[key])
+    types = {(r["platform"], r["path"]): r["types_seen"] for r in profiling.infer_column_types(spark, odd).collect()}
+    # a number written with a fraction or an exponent is a 'number', one without them an 'integer'
+    assert {k: sorted(kinds.get(k, set())) for k in records} == types
