@@ -62,7 +62,7 @@ def write_archive(spark: SparkSession, base_dir: str, output_dir: str | None = N
     posts = P.crawl_posts(spark, base_dir).checkpoint()
     lexicon = read_table(spark, base_dir, "lexicon")
     for platform in P.PLATFORMS:
-        A.write_archive(P.map_platform(posts, platform, lexicon), out.archive)
+        A.write_archive(P.map_platform(posts, platform, lexicon), out.archive, platform)
     return A.read_archive_counts(spark, out.archive).select(
         "crawl_id", "platform", "competitor", "brand", "category", "year", "month", "day", "records")
 
