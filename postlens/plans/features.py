@@ -277,3 +277,10 @@ def quarantine_posts(spark: SparkSession, base_dir: str) -> DataFrame:
               .when(~F.col("platform").isin(*P.PLATFORMS), F.lit("unknown_platform")))
     unmapped = posts.select(*KEY, "crawl_id", reason.alias("reason")).where(F.col("reason").isNotNull())
     return bad.unionByName(unmapped)
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set-aside items per crawl (NULL when no crawl announced the file) and reason, with the files involved."""
+    q = quarantine_posts(spark, base_dir)
+    return q.groupBy("crawl_id", "reason").agg(F.count(F.lit(1)).alias("items"),
+                                               F.count_distinct("snapshot_path").alias("files"))
