@@ -270,3 +270,25 @@ def test_field_profiles(spark, odd, inputs):
     types = {(r["platform"], r["path"]): r["types_seen"] for r in profiling.infer_column_types(spark, odd).collect()}
     # a number written with a fraction or an exponent is a 'number', one without them an 'integer'
     assert {k: sorted(kinds.get(k, set())) for k in records} == types
+
+
+def test_post_state_merge_is_order_free_and_idempotent(spark, odd):
+    from pyspark.sql import functions as F
+    from postlens.operators import dedup as D
+    from postlens.plans.dedup import incoming_posts
+
+    rows = D.post_state_rows(incoming_posts(spark, odd)).cache()
+    crawls = sorted(r[0] for r in rows.select("crawl_id").distinct().collect())
+    batches = [rows.where(F.col("crawl_id").isin(crawls[i::3])) for i in range(3)]
+
+    def merged(order, repeat_first=False):
+        state = None
+        for b in ([batches[order[0]]] if repeat_first else []) + [batches[i] for i in order]:
+            state = D.merge_post_state(state, b)
+        return sorted(map(tuple, D.state_view(state).collect()))
+
+    one_go = sorted(map(tuple, D.state_view(D.merge_post_state(None, rows)).collect()))
+    assert merged([0, 1, 2]) == one_go
+    assert merged([2, 0, 1]) == one_go
+    assert merged([1, 2, 0], repeat_first=True) == one_go
+    rows.unpersist()
