@@ -21,13 +21,23 @@ DIGITS = r"^\d+$"
 MAX_EPOCH_SECONDS = 253402300799
 
 
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
+
+
+def iso_instant(text: Column) -> Column:
+    """An ISO-8601 date-time as an instant; without a zone designator it is read as UTC
+    (whatever the session time zone is)."""
+    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+
+
 def parse_post_timestamp(text: Column) -> Column:
     epoch = text.try_cast("bigint")
-    return (F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
+    return (F.when(text.rlike(ISO_DATETIME), iso_instant(text))
             .when(text.rlike(DIGITS) & (epoch <= F.lit(MAX_EPOCH_SECONDS)),
                   F.timestamp_seconds(epoch))
-            .when(text.rlike(DATE_ONLY),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))))
+            .when(text.rlike(DATE_ONLY) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
+                  F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp")))
 
 
 def upload_date(text: Column) -> Column:

@@ -20,7 +20,7 @@ from postlens.functions import jsonvals as J
 from postlens.functions.cache import cached
 from postlens.functions.registry import DEFAULT_REGISTRY, ComputeContext, FunctionRegistry, Value
 from postlens.functions.text import WHITESPACE_CLASS, truncate_text
-from postlens.functions.times import parse_post_timestamp, upload_day
+from postlens.functions.times import iso_instant, parse_post_timestamp, upload_day
 from postlens.operators.language import with_language
 from postlens.specs import FieldRule, MappingSpec
 
@@ -38,12 +38,14 @@ DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _as_of_literal(as_of) -> Column:
-    if isinstance(as_of, str):
-        return F.lit(as_of).cast("timestamp")
-    if isinstance(as_of, dt.datetime) and as_of.tzinfo is not None:
-        as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return F.lit(as_of.isoformat()).cast("timestamp")
-    return F.lit(as_of).cast("timestamp")
+    """The run's reference time as a timestamp; naive values and zone-less text are UTC."""
+    if isinstance(as_of, dt.datetime):
+        if as_of.tzinfo is not None:
+            as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return F.lit(as_of.isoformat() + "Z").cast("timestamp")
+    if isinstance(as_of, dt.date):
+        return F.lit(as_of.isoformat() + "T00:00:00Z").cast("timestamp")
+    return iso_instant(F.lit(str(as_of)))
 
 
 def _passes(rule: str, value: Value) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlens.functions.cache import cached
 from postlens.functions.jsonvals import array_elements, as_text, is_array, is_object, member
 from postlens.functions.text import strip_whitespace
-from postlens.functions.times import ISO_DATETIME
+from postlens.functions.times import iso_instant
 
 #: Standard base64 with padding.
 BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -77,7 +77,7 @@ def _decode_columns():
         *[fields[c].alias(c) for c in ("crawl_id", "snapshot_id", "gcs_path")],
         platform.alias("platform"),
         *[fields[c].alias(c) for c in ("competitor", "brand", "category")],
-        F.when(ts_text.rlike(ISO_DATETIME), ts_text.try_cast("timestamp")).alias("crawl_date"),
+        iso_instant(ts_text).alias("crawl_date"),
         F.when(p.isNotNull(), is_array(member(p, "data.posts"))).alias("has_inline_posts"),
         reason.alias("reject_reason"),
         p]

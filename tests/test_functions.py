@@ -100,3 +100,16 @@ def test_duration_vectors(spark):
                 min_size=1, max_size=8))
 def test_duration_matches_model(spark, values):
     assert many(spark, durations.duration_seconds, values) == [model.duration_seconds(v) for v in values]
+
+
+def test_timestamps_do_not_depend_on_session_zone(spark):
+    vals = ["2024-02-22T10:59:48", "2024-12-24T23:30:00-05:00", "2024-07-12", "1708599588"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(many(spark, lambda c: F.unix_timestamp(times.parse_post_timestamp(c)), vals))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == [1708599588, 1735101000, 1720742400, 1708599588]
