@@ -22,8 +22,12 @@ def _context_key() -> int:
 
 
 def cached(key: Hashable, build: Callable[[], Any]) -> Any:
-    """``build()`` once per active Spark context and ``key``."""
+    """``build()`` once per active Spark context and ``key``.
+
+    The builder is kept with its result, so objects that it refers to stay alive and their ids, which keys may
+    hold, are not given to others.
+    """
     full = (_context_key(), key)
     if full not in _CACHE:
-        _CACHE[full] = build()
-    return _CACHE[full]
+        _CACHE[full] = build(), build
+    return _CACHE[full][0]

@@ -219,6 +219,10 @@ class FunctionRegistry:
     def register_computation(self, name: str, fn: ComputeFn) -> None:
         self.computations[name] = fn
 
+    def functions(self) -> tuple:
+        """The registered functions by name; changes when one is replaced."""
+        return (*self.preprocessing.items(), *self.computations.items())
+
     def check(self, spec) -> None:
         """Raise if the spec names a function this registry does not know."""
         unknown = [s for r in spec.fields for s in r.steps if s not in self.preprocessing]

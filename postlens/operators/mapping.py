@@ -128,7 +128,7 @@ def _compiled_fields(spec: MappingSpec, registry: FunctionRegistry, src_items: t
             mapped.append(field_expression(rule, F.col("__raw"), registry, F.col(src_col[rule.source])))
         return mapped, targets
 
-    mapped, targets = cached(("spec-fields", spec.platform, spec.version, id(spec), id(registry), src_items), build)
+    mapped, targets = cached(("spec-fields", spec.platform, spec.version, id(spec), registry.functions(), src_items), build)
     return list(mapped), list(targets)
 
 
@@ -195,7 +195,7 @@ def map_records(posts: DataFrame, spec: MappingSpec, *, lexicon: DataFrame | Non
         targets.extend(aliases)
         stage = stage.withColumns(aliases)
     # Stage 3: computed columns, added in dependency layers (a layer may read earlier layers).
-    layers = cached(("spec-computed", spec.platform, spec.version, id(spec), id(registry), tuple(stage.columns)),
+    layers = cached(("spec-computed", spec.platform, spec.version, id(spec), registry.functions(), tuple(stage.columns)),
                     lambda: _computed_layers(spec, registry, list(stage.columns)))
     computed_names: list[str] = []
     for layer in layers:

@@ -22,7 +22,9 @@ from postlens.functions.times import parse_post_timestamp, upload_date
 from postlens.operators.mapping import preprocessed
 from postlens.functions.registry import DEFAULT_REGISTRY
 from postlens.plans import posts as P
-from postlens.plans.media import raw_date_text
+from postlens.jobs.outputs import OutputLayout
+from postlens.operators.runs import raw_date_text
+from postlens.sinks.writers import append_new
 from postlens.sources import snapshots as S
 from postlens.sources.tables import read_table
 from postlens.specs import get_spec
@@ -263,7 +265,21 @@ def detected_platform(post: Column) -> Column:
     return out
 
 
-def quarantine_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_posts(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside snapshot content that cannot be mapped, each item with its reason, in the quarantine table.
+
+    The table lies in ``output_dir`` (default: a folder of this input below the checkpoint folder).  Items already
+    there are not added again.
+    """
+    from postlens.plans.runs import default_output
+
+    out = OutputLayout(output_dir) if output_dir else default_output(spark, base_dir, "quarantine")
+    rows = unmappable_content(spark, base_dir).checkpoint()
+    append_new(rows, out.quarantine, [*KEY, "reason"])
+    return rows
+
+
+def unmappable_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot content that cannot be mapped, each item with its reason."""
     from postlens.sources import messages as M
 
@@ -281,6 +297,6 @@ def quarantine_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Set-aside items per crawl (NULL when no crawl announced the file) and reason, with the files involved."""
-    q = quarantine_posts(spark, base_dir)
+    q = unmappable_content(spark, base_dir)
     return q.groupBy("crawl_id", "reason").agg(F.count(F.lit(1)).alias("items"),
                                                F.count_distinct("snapshot_path").alias("files"))

@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.jsonvals import as_text, member
 from postlens.functions.times import upload_date
+from postlens.jobs.outputs import OutputLayout
 from postlens.operators import media as MD
+from postlens.operators.runs import raw_date_text
 from postlens.plans import posts as P
+from postlens.sinks.writers import append_new
 
 ITEM_COLUMNS = ["snapshot_path", "line_no", "elem_pos", "item_pos", "crawl_id", "platform", "post_id", "type",
                 "media_id", "url", "thumbnail_url", "duration"]
@@ -24,13 +26,6 @@ DEFAULT_AS_OF = dt.date(2024, 7, 1)
 LINES_PER_BUCKET = 2048
 
 
-def raw_date_text(post, platform):
-    """The raw posting-time member of each platform, as text."""
-    return (F.when(platform == F.lit("facebook"), as_text(member(post, "date_posted")))
-            .when(platform == F.lit("tiktok"), as_text(member(post, "createTimeISO")))
-            .when(platform == F.lit("youtube"), as_text(member(post, "date"))))
-
-
 def items_of_posts(crawl_posts: DataFrame) -> DataFrame:
     """Raw posts of supported platforms with their ``items`` array, ``post_id`` and ``upload_date``."""
     posts = MD.with_items(crawl_posts.where(F.col("platform").isin(*P.PLATFORMS)))
@@ -144,17 +139,21 @@ def media_batch_manifest(spark: SparkSession, base_dir: str, as_of: dt.date = DE
     return manifest_from(summary_from(posts, crawls), crawls, MD.explode_items(posts, CONTEXT), as_of)
 
 
+def _of_type(name: str):
+    return lambda item: item["type"] == F.lit(name)
+
+
 def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of: dt.date) -> DataFrame:
     crawls = crawls.select("crawl_id", "snapshot_id", "platform", "competitor", "brand", "category")
     plan = _plan_columns(summary, crawls, as_of)
     order = (F.col("line_no"), F.col("elem_pos"), F.col("item_pos"))
     item_struct = F.struct("media_id", "type", "url", "thumbnail_url", "duration", "post_id")
+    types = ("video", "image", "thumbnail", "profile_image", "banner_image")
 
     def n(t):
         return F.count_if(F.col("type") == F.lit(t)).cast("bigint")
 
     per_crawl = items.groupBy("crawl_id").agg(
-        _ordered_list(F.col("media_id"), *order).alias("media_ids"),
         _ordered_list(item_struct, *order).alias("all_items"),
         n("video").alias("videos"), n("image").alias("images"), n("thumbnail").alias("thumbnails"),
         n("profile_image").alias("profile_images"), n("banner_image").alias("banner_images"))
@@ -169,10 +168,11 @@ def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of
                  F.col("type_images").alias("images"), F.col("type_thumbnails").alias("thumbnails"),
                  "profile_images", "banner_images", "posts", "posts_with_media").alias("summary"),
         F.col("all_items").alias("items"),
+        F.struct(*(F.filter("all_items", _of_type(t)).alias(t) for t in types)).alias("items_by_type"),
         F.struct("priority", "timeout_seconds", "parallel_downloads", "base_path").alias("plan")))
     return joined.select(
         "crawl_id", event_id.alias("event_id"), F.lit("batch-media-download-requested").alias("event_type"),
-        "media_ids", F.col("type_videos").alias("videos"), F.col("type_images").alias("images"),
+        F.transform("all_items", lambda i: i["media_id"]).alias("media_ids"), F.col("type_videos").alias("videos"), F.col("type_images").alias("images"),
         F.col("type_thumbnails").alias("thumbnails"), "profile_images", "banner_images", "priority",
         "timeout_seconds", payload.alias("payload"))
 
@@ -222,9 +222,20 @@ def tracked_media_from(items: DataFrame) -> DataFrame:
         F.concat(F.col("platform"), F.lit("_media_processing")).alias("processing_queue"))
 
 
-def track_detected_media(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tracking rows for detected media: stable media ids, status 'detected' and routing."""
-    return tracked_media_from(item_rows(spark, base_dir))
+def track_detected_media(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Track detected media: stable media ids, status 'detected' and routing, appended to the tracking table.
+
+    The table lies in ``output_dir`` (default: a folder of this input below the checkpoint folder).  Items
+    tracked before are not added again.
+    """
+    from postlens.jobs.media_batch import TRACKING_KEY
+    from postlens.plans.runs import default_output
+
+    out = OutputLayout(output_dir) if output_dir else default_output(spark, base_dir, "tracking")
+    rows = tracked_media_from(item_rows(spark, base_dir)).checkpoint()
+    append_new(rows.withColumn("detection_day", F.to_date("detection_timestamp")), out.media_tracking, TRACKING_KEY,
+               partition_cols=["detection_day"])
+    return rows
 
 
 def media_work_order(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.jobs.ingest import ingest_all, _iso
-from postlens.jobs.media_batch import media_batch_all
+from postlens.jobs.media_batch import MANIFEST_TOPIC, media_batch_all
 from postlens.jobs.outputs import OutputLayout
 from postlens.operators import runs as R
 from postlens.operators.mapping import DEFAULT_AS_OF
@@ -69,10 +69,13 @@ def write_archive(spark: SparkSession, base_dir: str, output_dir: str | None = N
 
 def write_post_tables(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                       dedup: bool = False) -> DataFrame:
-    """Append flattened mapped posts to one table per platform; rows of this input present per table."""
+    """Append flattened mapped posts to one table per platform; report how many of them each table holds.
+
+    With ``dedup``, posts whose key is already loaded are left out, and also from the report.
+    """
     from postlens.operators import dedup as D
 
-    out = OutputLayout(output_dir) if output_dir else default_output(spark, base_dir, "tables")
+    out = OutputLayout(output_dir) if output_dir else default_output(spark, base_dir, "new_tables" if dedup else "tables")
     posts = P.crawl_posts(spark, base_dir).checkpoint()
     lexicon = read_table(spark, base_dir, "lexicon")
     loaded = read_table(spark, base_dir, "loaded_posts").select("platform", "post_key")
@@ -82,21 +85,16 @@ def write_post_tables(spark: SparkSession, base_dir: str, output_dir: str | None
         path = out.post_table(T.table_name(platform))
         if dedup:
             key = P.POST_KEY_COLUMN[platform]
-            stored = loaded
-            existing = read_if_exists(spark, path)
-            if existing is not None:
-                stored = stored.unionByName(existing.select(F.lit(platform).alias("platform"),
-                                                            F.col(key).alias("post_key")))
-            rows = D.drop_stored(rows.withColumn("post_key", F.col(key)), stored).drop("post_key")
+            rows = D.drop_stored(rows.withColumn("post_key", F.col(key)), loaded).drop("post_key")
         rows = rows.checkpoint()
         T.append_posts(rows, platform, path)
         table = read_if_exists(spark, path)
         if table is not None:
-            mine = table.join(posts.select(*T.ROW_KEY).distinct(), T.ROW_KEY, "left_semi")
+            mine = table.join(rows.select(*T.ROW_KEY).distinct(), T.ROW_KEY, "left_semi")
             results.append(mine.agg(F.count(F.lit(1)).alias("rows_inserted"))
                            .select(F.lit(T.table_name(platform)).alias("table_name"), "rows_inserted"))
-    out_df = results[0]
-    for r in results[1:]:
+    out_df = spark.createDataFrame([], "table_name string, rows_inserted bigint")
+    for r in results:
         out_df = out_df.unionByName(r)
     return out_df.where(F.col("rows_inserted") > 0)
 
@@ -126,14 +124,15 @@ def lifecycle_events(spark: SparkSession, base_dir: str, prefix: str = "events",
 
 
 def write_outbox(spark: SparkSession, base_dir: str, prefix: str = "events", output_dir: str | None = None,
-                 as_of=DEFAULT_AS_OF) -> DataFrame:
+                 as_of=DEFAULT_AS_OF, media_topic: str = MANIFEST_TOPIC) -> DataFrame:
     """Every outbound event of a run (lifecycle and media manifests) as outbox messages, written by topic."""
     out = OutputLayout(output_dir) if output_dir else default_output(spark, base_dir, "outbox")
     lifecycle = R.lifecycle_events(run_summary(spark, base_dir), F.lit(_iso(as_of)), prefix)
     crawls = P.crawls(spark, base_dir)
     manifests = PM.media_batch_manifest(spark, base_dir, as_of.date() if hasattr(as_of, "date") else as_of)
     media_events = manifests.join(crawls.select("crawl_id", "platform"), "crawl_id").select(
-        "crawl_id", "platform", "event_type", F.lit("batch-media-download-requested").alias("topic"), "payload")
+        "crawl_id", "platform", "event_type", F.lit(media_topic).alias("topic"),
+        R.envelope(F.col("event_type"), F.lit(_iso(as_of)), F.parse_json("payload")).alias("payload"))
     rows = R.outbox_rows(lifecycle.select("crawl_id", "platform", "event_type", "topic", "payload")
                          .unionByName(media_events)).checkpoint()
     append_new(rows, out.outbox, ["key", "event_type"], partition_cols=["topic"])

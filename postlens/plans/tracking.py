@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import tracking as TR
 from postlens.operators.mapping import DEFAULT_AS_OF, _as_of_literal
-from postlens.plans.media import track_detected_media
+from postlens.plans.media import item_rows, tracked_media_from
 from postlens.sources.tables import read_table
 
 DETAIL = ["platform", "competitor", "crawl_id", "post_id", "media_url", "media_type"]
@@ -17,7 +17,7 @@ DETAIL = ["platform", "competitor", "crawl_id", "post_id", "media_url", "media_t
 
 def tracked_media(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per tracked media id: the first tracking row by snapshot position."""
-    t = track_detected_media(spark, base_dir)
+    t = tracked_media_from(item_rows(spark, base_dir))
     order = F.struct("snapshot_path", "line_no", "elem_pos", "item_pos")
     first = F.min_by(F.struct("detection_timestamp", *DETAIL), order)
     return t.groupBy("media_id").agg(first.alias("t")).select("media_id", "t.*")

@@ -44,10 +44,8 @@ def _new_crawls(batch: DataFrame) -> DataFrame:
 
 
 def _lines_of(lines: DataFrame, crawls: DataFrame) -> DataFrame:
-    """Snapshot lines of the batch's files.  The path list is bounded by the micro-batch size and becomes a
-    pushed-down ``IN`` filter on the scan, so a batch reads only its own files."""
-    paths = [r[0] for r in crawls.select("gcs_path").distinct().collect()]
-    return lines.where(F.col("snapshot_path").isin(paths))
+    """Snapshot lines of the batch's files."""
+    return lines.join(crawls.select(F.col("gcs_path").alias("snapshot_path")).distinct(), "snapshot_path", "left_semi")
 
 
 def ingest_crawls_stream(spark: SparkSession, base_dir: str, output_dir: str | None = None,
@@ -84,28 +82,33 @@ def daily_ingest_stream(spark: SparkSession, base_dir: str, output_dir: str | No
                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Posts per upload day and platform, kept current as crawl messages stream in (no lateness limit).
 
-    The count is a streaming aggregation whose state lives in the query's
-    checkpoint; each trigger writes the complete (small: days x platforms)
-    result as a new version of the output table.
+    Each batch appends the counts of its own crawl messages.  A crawl announced again, maybe with another
+    platform, counts as its earliest message says, in whatever order and batches the messages arrive; so
+    that choice is made when the counts are added up.
     """
     checkpoint_dir(spark)
     slug = _slug(base_dir)
-    table = VersionedTable(spark, output_dir or work_dir(spark, f"daily_counts/{slug}"))
+    path = output_dir or work_dir(spark, f"daily_counts/{slug}")
     ckpt = checkpoint or work_dir(spark, f"streams/daily/{slug}")
-    posts = S.raw_posts(read_table(spark, base_dir, "snapshot_lines"))
+    lines = read_table(spark, base_dir, "snapshot_lines")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        crawls = _new_crawls(batch).select("crawl_id", "message_id", "publish_time", "platform", "gcs_path").checkpoint()
+        posts = S.raw_posts(_lines_of(lines, crawls)).withColumnRenamed("snapshot_path", "gcs_path")
+        day = upload_date(raw_date_text(F.col("post"), F.col("platform")))
+        counts = crawls.join(posts, "gcs_path", "left").groupBy(
+            "crawl_id", "message_id", "publish_time", "platform", day.alias("upload_date")).agg(F.count("post").alias("posts"))
+        append_new(counts, path, ["crawl_id", "message_id", "upload_date"])
+
     stream = read_stream(spark, base_dir, "crawl_messages", max_files_per_trigger)
-    crawls = (M.decode_payloads(stream).where(F.col("reject_reason").isNull())
-              .where(F.col("platform").isin(*P.PLATFORMS))
-              .select(F.col("gcs_path").alias("snapshot_path"), "crawl_id", "platform", "publish_time")
-              .dropDuplicates(["crawl_id"]))
-    joined = crawls.join(posts, "snapshot_path")
-    counts = (joined.select(upload_date(raw_date_text(F.col("post"), F.col("platform"))).alias("upload_date"),
-                            "platform")
-              .groupBy("upload_date", "platform").agg(F.count(F.lit(1)).alias("posts")))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(lambda df, bid: table.write(df, bid)), ckpt)
-    latest = table.latest()
-    return latest if latest is not None else spark.createDataFrame([], "upload_date string, platform string, "
-                                                                          "posts bigint")
+    _run(stream.writeStream.foreachBatch(process), ckpt)
+    counts = read_if_exists(spark, path)
+    if counts is None:
+        return spark.createDataFrame([], "upload_date string, platform string, posts bigint")
+    first = counts.groupBy("crawl_id").agg(F.min_by("message_id", F.struct("publish_time", "message_id")).alias("message_id"))
+    return (counts.join(first, ["crawl_id", "message_id"], "left_semi")
+            .where(F.col("platform").isin(*P.PLATFORMS) & (F.col("posts") > 0))
+            .groupBy("upload_date", "platform").agg(F.sum("posts").alias("posts")))
 
 
 def stream_media_status(spark: SparkSession, base_dir: str, output_dir: str | None = None,
@@ -164,12 +167,18 @@ def stream_redelivery(spark: SparkSession, base_dir: str, output_dir: str | None
     ckpt = checkpoint or work_dir(spark, f"streams/redelivery/{slug}")
     lines = read_table(spark, base_dir, "snapshot_lines")
     loaded = read_table(spark, base_dir, "loaded_posts").select("platform", "post_key")
-    table_path = f"{root}/posts"
+    table_path, seen_path = f"{root}/posts", f"{root}/crawls"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        crawls = _new_crawls(batch).where(F.col("platform").isin(*P.PLATFORMS)).checkpoint()
+        crawls = _new_crawls(batch)
+        seen = read_if_exists(spark, seen_path)
+        if seen is not None:  # a crawl announced again in a later batch is not processed again
+            crawls = crawls.join(seen.where(F.col("batch") < batch_id), "crawl_id", "left_anti")
+        crawls = crawls.checkpoint()
+        append_new(crawls.select("crawl_id", F.lit(batch_id).cast("bigint").alias("batch")), seen_path, ["crawl_id"])
+        crawls = crawls.where(F.col("platform").isin(*P.PLATFORMS))
         if crawls.isEmpty():
             return
         posts = P.crawl_posts_from_crawls(crawls, _lines_of(lines, crawls))

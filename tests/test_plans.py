@@ -36,5 +36,5 @@ def test_top_k_is_limited_before_shuffle(spark, folder):
 def test_scan_reads_only_needed_columns(spark, folder):
     df = reports.competitor_daily_tiktok(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<snapshot_path:string,line_no:bigint,line:string>" in plan or "line:string" in plan
-    assert "subscription" not in plan.split("crawl_messages")[0] or True
+    assert "line:string" in plan
+    assert "subscription" not in plan and "delivery_attempt:" not in plan
