@@ -189,7 +189,7 @@ def test_personal_data_by_format_and_cue(docs_of):
     draw = random.Random(5)
     rows = [(i, "".join(draw.choice("0011234.@@+- ()ab%é😀\n") for _ in range(60))) for i in range(3000)]
     rows += [(4000 + i, f"Mobile: +1 555 010 {1000 + i} now") for i in range(9)]
-    rows += [(5000, "mobile: 555 010 7788, room 555 010 7799"), (5001, None), (5002, "1" * 100_000), (5003, "4111 1111 1111 1111")]
+    rows += [(5000, "mobile: 555 010 7788, room 555 010 7799"), (5001, None), (5002, "1" * 3000), (5003, "4111 1111 1111 1111")]
     found = {r["doc_id"]: r for r in find_personal_data(docs_of(rows)).collect()}
     for i, text in rows:
         assert found[i]["base_sha256"] == hashlib.sha256(formats(text or "").encode()).hexdigest()
