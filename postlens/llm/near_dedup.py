@@ -7,8 +7,9 @@ entries, corrected for chance agreement, estimates the similarity.  Pairs that c
 their full sets.
 
 Only groups are asked for, not all pairs within them.  Documents with equal sets are one node from the start.  In every bucket
-of candidates all nodes are first compared with one of them, which joins most of a group; after that, only
-nodes of different groups that meet in a bucket are compared.
+of candidates all nodes are first compared with one of them, which joins most of a group.  Buckets that still hold nodes of
+different groups are then compared as a whole, in blocks, and give only the links that join groups.  So many
+documents that resemble each other just too little cost no row per pair.
 """
 
 from __future__ import annotations
@@ -40,7 +41,12 @@ class NearSettings:
     rows: int = 5
     bits: int = 4
     slack: float = 0.18
-    pivots: int = 2
+
+
+#: What one side of a comparison of blocks holds at most, but for chance: nodes, and members of their sets.
+BLOCK_NODES, BLOCK_MEMBERS = 512, 1 << 21
+#: Members that are compared at once.
+COMPARED_TOGETHER = 4096
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
@@ -142,6 +148,65 @@ def confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, settings
     return pairs
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``left`` shares with each one of ``right``."""
+    counts = np.zeros((len(left), len(right)))
+    sides = [(np.concatenate(side), np.repeat(np.arange(len(side)), [len(x) for x in side])) for side in (left, right)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    for start in range(0, len(shared), COMPARED_TOGETHER):
+        names = shared[start:start + COMPARED_TOGETHER]
+        present = []
+        for values, of in sides:
+            inside = (values >= names[0]) & (values <= names[-1])
+            values, of = values[inside], of[inside]
+            place = np.searchsorted(names, values)
+            same = names[place] == values
+            present.append(np.zeros((counts.shape[len(present)], len(names)), np.float32))
+            present[-1][of[same], place[same]] = 1
+        counts += present[0] @ present[1].T
+    return counts
+
+
+def joining_links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links between nodes of ``left`` and ``right`` (``node``, ``component``, ``members``), as many as join all linked components."""
+    x, y = ([np.frombuffer(m, np.uint64) for m in side["members"]] for side in (left, right))
+    common = common_counts(x, y)
+    sizes = np.array([len(m) for m in x])[:, None] + np.array([len(m) for m in y])
+    near = 100 * common >= percent * (sizes - common)
+    groups = [side["component"].to_numpy(copy=True) for side in (left, right)]
+    ids, others, links = left["node"].tolist(), right["node"].tolist(), []
+    for i, node in enumerate(ids):
+        own = groups[0][i]
+        new = np.flatnonzero(near[i] & (groups[1] != own))
+        joined, first = np.unique(groups[1][new], return_index=True)
+        links += [(node, others[j]) for j in new[first]]
+        for group in groups if len(joined) else ():
+            group[np.isin(group, joined)] = own
+    return links
+
+
+def bridges(live: DataFrame, sets: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links (``a``, ``b``) that join the different components which meet in a bucket.
+
+    ``live`` has ``bucket``, ``node``, ``component`` and ``n_shingles``.  A large bucket is dealt into parts, and every two parts are a
+    task of their own, so memory is bounded and no pair is left out.
+    """
+    mixed = live.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_MEMBERS)).alias("parts")
+    ).where("least < most").select("bucket", "parts")
+    dealt = live.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = dealt.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
+                          "node", "component").join(sets, "node")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        left, right = (block[block["part"] == block[side].iat[0]] for side in ("low", "high"))
+        return pd.DataFrame(joining_links(left, right, settings.percent), columns=["a", "b"], dtype="int64")
+
+    return blocks.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def near_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -151,8 +216,9 @@ def near_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> Dat
     """
     signed = settle(signatures_of(docs, settings), "signatures")
     nodes = settle(signed.where("n_shingles > 0").groupBy("set_name").agg(
-        F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.first("signature").alias("signature")), "nodes")
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"),
+        F.first("signature").alias("signature")), "nodes")
+    placed = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     crowded = placed.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1").select("bucket")
     shared = settle(placed.join(crowded, "bucket"), "shared")
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
@@ -166,25 +232,13 @@ def near_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> Dat
     signatures = nodes.join(wanted.withColumnRenamed("doc_id", "node"), "node").select("node", "signature")
     signatures = settle(signatures, "candidates")
 
-    links = groups = None
-    for turn in range(settings.pivots + 1):
-        if groups is None:
-            live = shared.withColumn("component", F.col("node"))
-        else:
-            live = shared.join(groups, "node", "left").select(
-                "bucket", "node", F.coalesce("component", "node").alias("component"))
-        if turn < settings.pivots:  # all nodes of a bucket against one of them
-            first = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("other")
-            met = live.join(live.groupBy("bucket").agg(first), "bucket").select(
-                "node", "component", F.col("other.node").alias("with"), F.col("other.component").alias("group"))
-            met = met.where("component != `group`")
-        else:  # then all that meet and are still in different groups
-            others = live.select("bucket", F.col("node").alias("with"), F.col("component").alias("group"))
-            met = live.join(others, "bucket").where("component < `group`")
-        pairs = met.select(F.least("node", "with").alias("a"), F.greatest("node", "with").alias("b")).distinct()
-        found = confirmed(pairs, signatures, sets, settings)
-        links = settle(found if links is None else links.unionByName(found), "links")
-        groups = connected_components(links)
+    # all nodes of a bucket against one of them, then all that meet and are still in different groups
+    first = shared.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("first"))
+    pairs = shared.join(first, "bucket").where("node != first").select(
+        F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+    links = settle(confirmed(pairs, signatures, sets, settings), "links")
+    live = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = connected_components(links.unionByName(bridges(live, sets, settings)))
 
     of_set = nodes.select("set_name", "node").join(groups, "node", "left").select(
         "set_name", F.coalesce("component", "node").alias("component"))
