@@ -202,7 +202,9 @@ def bridges(live: DataFrame, sets: DataFrame, settings: NearSettings) -> DataFra
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         left, right = (block[block["part"] == block[side].iat[0]] for side in ("low", "high"))
-        return pd.DataFrame(joining_links(left, right, settings.percent), columns=["a", "b"], dtype="int64")
+        # a part may have no nodes
+        links = [] if left.empty or right.empty else joining_links(left, right, settings.percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return blocks.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
 

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postlens.llm import warc
+from postlens.llm import near_dedup, warc
 from postlens.llm.class_lm import ClassSettings, score_texts
 from postlens.llm.exact_dedup import find_copies
 from postlens.llm.mixing import mix_sources
@@ -119,19 +119,36 @@ def test_copies_equal_grouping_by_text(docs_of, texts):
         assert row["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_near_groups_equal_brute_force(docs_of, texts):
+def near_by_all_pairs(texts):
+    """Smallest linked id and number of word pairs of each text, from comparing every text with every other."""
     sets = {}
     for i, text in enumerate(texts):
         words = (text or "").split()
         sets[i] = {tuple(words[k:k + 2]) for k in range(max(len(words) - 1, min(len(words), 1)))}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:  # as many passes as the longest chain could need
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (group[i], len(sets[i])) for i in sets}
+
+
+def test_near_groups_equal_brute_force(docs_of, texts):
+    found = near_groups(docs_of(list(enumerate(texts))), NearSettings(words=2)).collect()
+    assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in found} == near_by_all_pairs(texts)
+
+
+def test_crowded_buckets_lose_no_link(docs_of, monkeypatch):
+    """Many texts that resemble each other about as much as the threshold asks, compared in small blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 7)
+    draw, texts = random.Random(5), []
+    for i in range(60):
+        changed = draw.sample(range(90), 3)
+        texts.append(" ".join(f"own{i}at{at}" if at in changed else f"word{at}" for at in range(90)))
     found = near_groups(docs_of(list(enumerate(texts))), NearSettings(words=2)).collect()
-    assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in found} == {i: (group[i], len(sets[i])) for i in sets}
+    expected = near_by_all_pairs(texts)
+    assert 1 < len({group for group, _ in expected.values()}) < len(texts)
+    assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in found} == expected
 
 
 def test_vector_search_recall_and_odd_vectors(spark):
