@@ -32,7 +32,7 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: Groups of digits that may be an identifier without a known format.
 NUMBER = r"(?<![^\x20\x09-\x0D(])[0-9]++(?:[\x20./-]?+[0-9]++)*+"
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CUE = r"(?:^|[\x20\x09-\x0D])([^\x20\x09-\x0D]{2,30})[\x20\x09-\x0D(]+$"
 
 

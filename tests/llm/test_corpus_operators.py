@@ -207,10 +207,12 @@ def test_personal_data_by_format_and_cue(docs_of):
     rows = [(i, "".join(draw.choice("0011234.@@+- ()ab%é😀\n") for _ in range(60))) for i in range(3000)]
     rows += [(4000 + i, f"Mobile: +1 555 010 {1000 + i} now") for i in range(9)]
     rows += [(5000, "mobile: 555 010 7788, room 555 010 7799"), (5001, None), (5002, "1" * 3000), (5003, "4111 1111 1111 1111")]
+    rows += [(5100 + i, f"at {ip}, x") for i, ip in enumerate(["10.0.0.1", "127.0.00.1", "0.0.0.0", "000.00.0.0255", "192.168.0.256"])]
     found = {r["doc_id"]: r for r in find_personal_data(docs_of(rows)).collect()}
     for i, text in rows:
         assert found[i]["base_sha256"] == hashlib.sha256(formats(text or "").encode()).hexdigest()
     assert found[5000]["spans"] == "phone:8:20" and found[5003]["n_card"] == 1 and found[4000]["n_phone"] == 1
+    assert [found[5100 + i]["n_ip"] for i in range(5)] == [1, 1, 1, 1, 0]
 
 
 def test_archives_round_trip(spark, tmp_path):
