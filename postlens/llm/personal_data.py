@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, payment cards and international phone numbers are found by their format.  They are the seeds of a
 graph of values and cues, a cue being the word just before a value ("phone:", "call").  A cue is trusted as far as its
 occurrences in all texts are followed by known values of one kind, and a number without a known format is trusted as far as
-its cues are.  Both are scored in turn, so a number found by one cue can make others known.  Only cues that hardly ever stand
-elsewhere count, so ordinary words never do.
+its cues are.  Both are scored in turn, so a number found by one cue can make others known.  Numbers whose kind is still unknown
+say nothing about a cue.  Ordinary words and values of other kinds after it count against it, so ordinary words are never cues.
 
 Everything is a DataFrame expression: positions come from the lengths of the matches and of the text between them.
 """
@@ -122,9 +122,12 @@ def trusted_values(seen: DataFrame, texts: DataFrame, settings: CueSettings) ->
     trusted = seeds.select("value", "known", "trust").limit(0)
     for _ in range(settings.rounds):
         known = seeds.unionByName(others.join(trusted, "value").select(seeds.columns))
+        unknown = others.join(trusted, "value", "left_anti").groupBy("cue").agg(F.sum("times").alias("unknown"))
+        telling = F.col("everywhere") - F.coalesce("unknown", F.lit(0))
         good = known.groupBy("cue", "known").agg(
             F.sum(F.col("times") * F.col("trust")).alias("before"), F.count_distinct("value").alias("values")).join(
-            everywhere, "cue").withColumn("trust", F.least(F.col("before") / F.col("everywhere"), F.lit(1.0))).where(
+            everywhere, "cue").join(unknown, "cue", "left").withColumn(
+            "trust", F.col("before") / F.greatest(telling, F.col("before"))).where(
             (F.col("values") >= settings.support) & (F.col("trust") >= settings.confidence))
         trusted = settle(others.join(good.select("cue", "known", "trust"), "cue").groupBy("value").agg(
             F.max_by("known", F.struct("trust", -F.col("known"))).alias("known"), F.max("trust").alias("trust")), "trusted")

@@ -215,6 +215,14 @@ def test_personal_data_by_format_and_cue(docs_of):
     assert [found[5100 + i]["n_ip"] for i in range(5)] == [1, 1, 1, 1, 0]
 
 
+def test_unknown_numbers_do_not_count_against_a_cue(docs_of):
+    # numbers are made up
+    rows = [(i, f"Phone: +1 555 010 {1000 + i} now") for i in range(7)] + [(10 + i, f"phone: 555 020 {1000 + i}") for i in range(3)]
+    rows += [(20 + i, f"see +1 555 030 {1000 + i}") for i in range(7)] + [(30 + i, "see you") for i in range(3)] + [(40, "see 555 040 1000")]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(docs_of(rows)).collect()}
+    assert [found[10 + i] for i in range(3)] == ["phone:7:19"] * 3 and found[40] == ""
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c d", None), (4, "u", ""), (5, "v", "x" * 300_000)]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
