@@ -189,6 +189,16 @@ def test_class_scores(docs_of):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_every_word_gets_the_class_of_its_neighbours(docs_of):
+    draw = random.Random(6)
+    rows = [(i, " ".join(f"left x{int(40 * draw.random() ** 3)} right y{int(40 * draw.random() ** 3)}" for _ in range(20)))
+            for i in range(200)]
+    rows += [(900, "left x38 right y39 left x37 right y38"), (901, "left y39 right x38 left y38 right x37")]
+    few = ClassSettings(classes=6, class_words=12, known_words=30)  # also words whose classes are joined
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs_of(rows), F.col("doc_id") >= 900, few).collect()}
+    assert scores[900] > scores[901] + 3
+
+
 def formats(text):
     """Spans by plain regular expressions."""
     found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
