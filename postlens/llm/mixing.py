@@ -3,11 +3,12 @@
 Each source has a target in words.  A document is expected to occur ``rate`` times, where the rates of a source add up to
 its target.  The whole part of the rate is certain: so many copies are always taken.  The rest is the chance of one more copy.
 Those copies are drawn by Pareto order sampling: documents are ranked by random odds divided by the odds of their
-chance, and the first ones are taken until the target is met.  The sample's size is thus fixed, while likelier documents
-still come first.
+chance, and taken in that order until the target is met; a document that is too long for what is left is passed over.  The
+sample's size is thus fixed, while likelier documents still come first.
 
-No source is ever sorted as a whole.  Word sums over fine bins of the rank value tell in which bin the target is met, and
-only that bin's documents are ordered.  The decision for a source is then one cut-off value, which is joined back.
+No source is ever sorted as a whole.  Word sums over fine bins of the rank value tell which bins fit as a whole, and only
+some documents after these are ordered.  That is repeated until no document fits any more.  The decision for a source is then a
+short list of limits, which is joined back.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from postlens.llm.storage import settle
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bins of the rank value, in which a source's words are added up.
 BINS = 1 << 14
+#: Documents of a source that are taken or passed over one by one before its words are added up again; the last bin may exceed it.
+ORDERED_TOGETHER = 1000
+LIMITS = "array<struct<above: double, most: double>>"
 
 
 def word_count(text: Column) -> Column:
@@ -83,32 +87,62 @@ def pareto_rank(draw: Column, chance: Column) -> Column:
     return odds / (1 + odds)
 
 
-def cut_offs(ranked: DataFrame) -> DataFrame:
-    """Per source, the rank up to which documents are taken (``cut``) and that of one more document (``closing``).
-
-    ``ranked`` has ``name``, ``rank``, ``size`` and ``chance``; the words wanted are the sum of ``size * chance``.
+def within(limits: Column, rank: Column, size: Column) -> Column:
+    """Whether a document has at most the words of every limit that begins before its rank."""
+    return F.forall(limits, lambda limit: (rank <= limit["above"]) | (size <= limit["most"]))
+
+
+def draw_on(units: DataFrame, state: DataFrame) -> DataFrame:
+    """The next ``state`` of each source that still has fitting ``units`` behind the rank ``after``."""
+    fitting = units.join(state.select("name", "after", "gap"), "name").where("rank > after and size <= gap").withColumn(
+        "bin", F.floor(F.col("rank") * BINS))
+    earlier = Window.partitionBy("name").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = fitting.groupBy("name", "bin").agg(
+        F.sum("size").alias("words"), F.count("*").alias("units"), F.max("rank").alias("top"), F.first("gap").alias("gap"))
+    bins = bins.withColumn("sum", F.col("words") + F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    bins = bins.withColumn("whole", F.col("sum") <= F.col("gap")).withColumn(
+        "ordered", F.coalesce(F.sum(F.when(~F.col("whole"), F.col("units"))).over(earlier), F.lit(0)))
+    taken = bins.groupBy("name").agg(F.max(F.when(F.col("whole"), F.col("sum"))).alias("sum"),
+                                     F.max(F.when(F.col("whole"), F.col("top"))).alias("top"))
+    last = bins.where(~F.col("whole") & (F.col("ordered") < ORDERED_TOGETHER)).select("name", "bin")
+    singly = fitting.join(last, ["name", "bin"]).groupBy("name").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("singly"))
+
+    def limit(above: Column, most: Column) -> Column:
+        return F.array(F.struct(above.alias("above"), most.alias("most"))).cast(LIMITS)
+
+    def add(now: Column, unit: Column) -> Column:
+        fits = unit["size"] <= now["gap"]
+        blocked = ~fits & (unit["size"] <= now["most"])
+        return F.struct(
+            F.when(fits, now["gap"] - unit["size"]).otherwise(now["gap"]).alias("gap"), unit["rank"].alias("after"),
+            F.when(blocked, now["gap"]).otherwise(now["most"]).alias("most"),
+            F.when(blocked, F.concat(now["limits"], limit(now["after"], now["gap"]))).otherwise(now["limits"]).alias("limits"))
+
+    start = F.struct((F.col("gap") - F.coalesce("sum", F.lit(0))).alias("gap"), F.coalesce("top", "after").alias("after"),
+                     F.col("gap").alias("most"), F.concat("limits", limit(F.col("after"), F.col("gap"))).alias("limits"))
+    nothing = F.array().cast("array<struct<rank: double, size: bigint>>")
+    return state.join(taken, "name").join(singly, "name", "left").select(
+        "name", F.aggregate(F.coalesce("singly", nothing), start, add).alias("now")).select(
+        "name", "now.gap", "now.after", "now.limits")
+
+
+def draw_units(units: DataFrame) -> DataFrame:
+    """Per source, the ``limits`` within which units are taken, and the rank of one more unit (``closing``).
+
+    ``units`` has ``name``, ``rank``, ``size`` and ``part``, the words wanted for it.
     """
-    binned = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
-    order = Window.partitionBy("name").orderBy("bin")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    bins = binned.groupBy("name", "bin").agg(
-        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("chance")).alias("part"), F.max("rank").alias("top"))
-    reached = bins.select(
-        "name", "bin", "words", F.sum("part").over(Window.partitionBy("name")).alias("wanted"),
-        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"),
-        F.coalesce(F.max("top").over(earlier), F.lit(-1.0)).alias("below"))
-    last = reached.where("before < wanted and before + words >= wanted").drop("words")
-
-    running = F.sum("size").over(Window.partitionBy("name").orderBy("rank"))  # equal ranks count together
-    in_last = binned.join(last, ["name", "bin"]).withColumn("sum", F.col("before") + running)
-    fits = F.col("sum") <= F.col("wanted")
-    cuts = in_last.groupBy("name").agg(
-        F.coalesce(F.max(F.when(fits, F.col("rank"))), F.first("below")).alias("cut"),
-        (F.first("wanted") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("before"))).alias("gap"))
-    # whole documents leave a gap; the one further document that comes nearest to it is taken if that helps
-    closing = ranked.join(cuts, "name").where("rank > cut and size < 2 * gap").groupBy("name").agg(
-        F.min_by("rank", F.struct(F.abs(F.col("size") - F.col("gap")), "rank")).alias("closing"))
-    return cuts.join(closing, "name", "left").select("name", "cut", "closing")
+    state = settle(units.groupBy("name").agg(F.sum("part").alias("gap")).select(
+        "name", "gap", F.lit(-1.0).alias("after"), F.array().cast(LIMITS).alias("limits")), "state")
+    while True:
+        drawn = settle(draw_on(units, state), "drawn")
+        if drawn.isEmpty():
+            break
+        state = settle(drawn.unionByName(state.join(drawn, "name", "left_anti")), "state")
+    # whole documents leave a gap; the shortest one left is taken if going beyond the target by it comes nearer
+    left = units.join(state, "name").where(~within(F.col("limits"), F.col("rank"), F.col("size")) & (F.col("size") < 2 * F.col("gap")))
+    closing = left.groupBy("name").agg(F.min_by("rank", F.struct("size", "rank")).alias("closing"))
+    return state.join(closing, "name", "left").select("name", "limits", "closing")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most_copies: float = 2,
@@ -132,15 +166,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                                    F.col("mix_draw").alias("draw"), F.col("mix_size").alias("size")), "sizes")
     targets = source_targets(sized, weights, share, most_copies)
     rates = settle(rates_of(sized, targets, most_copies), "rates")
-    ranked = sized.join(rates, ["name", "liking"]).where("size > 0 and chance > 0").select(
-        "name", "size", "chance", pareto_rank(F.col("draw"), F.col("chance")).alias("rank"))
+    ranked = sized.join(rates, ["name", "liking"]).where("size > 0 and chance > 0").withColumn(
+        "rank", pareto_rank(F.col("draw"), F.col("chance")))
+    units = settle(ranked.groupBy("name", "draw", "rank").agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * F.col("chance")).alias("part"), F.count("*").alias("rows")), "units")
     decisions = settle(
-        targets.join(rates, "name", "left").join(cut_offs(ranked), "name", "left"), "decisions").select(
-        F.col("name").alias("mix_name"), F.coalesce("liking", F.lit(1.0)).alias("mix_liking"), "certain", "chance", "cut",
+        targets.join(rates, "name", "left").join(draw_units(units), "name", "left"), "decisions").select(
+        F.col("name").alias("mix_name"), F.coalesce("liking", F.lit(1.0)).alias("mix_liking"), "certain", "chance", "limits",
         "closing", F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"))
-
-    rank = pareto_rank(F.col("mix_draw"), F.col("chance"))
-    drawn = (F.col("mix_size") > 0) & (F.col("chance") > 0) & ((rank <= F.col("cut")) | (rank == F.col("closing")))
+    # rows of one id fit together or not at all
+    shared = settle(units.where("rows > 1").select(
+        F.col("name").alias("mix_name"), F.col("draw").alias("mix_draw"), F.col("rank").alias("mix_rank"),
+        F.col("size").alias("mix_shared")), "shared")
+
+    rank = F.col("mix_rank")
+    taken = within(F.col("limits"), rank, F.coalesce("mix_shared", "mix_size")) | (rank == F.col("closing"))
+    drawn = (F.col("mix_size") > 0) & (F.col("chance") > 0) & taken
     copies = F.coalesce("certain", F.lit(0)) + F.coalesce(drawn, F.lit(False)).cast("int")
-    mixed = measured.join(decisions, ["mix_name", "mix_liking"], "left").withColumn("mix_copies", copies)
+    mixed = measured.join(decisions, ["mix_name", "mix_liking"], "left").withColumn(
+        "mix_rank", pareto_rank(F.col("mix_draw"), F.col("chance"))).join(
+        shared, ["mix_name", "mix_draw", "mix_rank"], "left").withColumn("mix_copies", copies)
     return mixed.select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_copies")
