@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def write_post_tables(spark: SparkSession, base_dir: str, output_dir: str | None
                       dedup: bool = False) -> DataFrame:
     """Append flattened mapped posts to one table per platform; report how many of them each table holds.
 
-    With ``dedup``, posts whose key is already loaded are left out, and also from the report.
+    With ``dedup``, posts whose key is already loaded, or in the table from another input, are left out, and also from the report.
     """
     from postlens.operators import dedup as D
 
@@ -85,7 +86,13 @@ def write_post_tables(spark: SparkSession, base_dir: str, output_dir: str | None
         path = out.post_table(T.table_name(platform))
         if dedup:
             key = P.POST_KEY_COLUMN[platform]
-            rows = D.drop_stored(rows.withColumn("post_key", F.col(key)), loaded).drop("post_key")
+            stored, table = loaded, read_if_exists(spark, path)
+            if table is not None:
+                # rows of this input don't count, so that a repeated run finds the same posts new
+                own = rows.select(*(F.col(c).alias(f"own_{c}") for c in T.ROW_KEY)).distinct()
+                same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in T.ROW_KEY))
+                stored = loaded.unionByName(table.join(own, same, "left_anti").select("platform", F.col(key).alias("post_key")))
+            rows = D.drop_stored(rows.withColumn("post_key", F.col(key)), stored).drop("post_key")
         rows = rows.checkpoint()
         T.append_posts(rows, platform, path)
         table = read_if_exists(spark, path)

@@ -64,6 +64,16 @@ def test_tables_with_and_without_dedup(spark, folders):
     assert [r["rows_inserted"] for r in plain] == [1] and fresh == []
 
 
+def test_posts_of_another_input_are_not_stored_again(spark, folders, tmp_path):
+    later, out = str(tmp_path / "later"), str(tmp_path / "out")
+    for table in ("crawl_messages", "loaded_posts", "lexicon"):
+        spark.read.parquet(f"{folders[1]}/{table}.parquet").write.parquet(f"{later}/{table}.parquet")
+    spark.createDataFrame([("p/b", 2, video("9", 3)), ("p/b", 3, video("10", 3))], "snapshot_path string, line_no long, line string").write.parquet(
+        f"{later}/snapshot_lines.parquet")
+    for folder in (folders[1], later, folders[1], later):
+        assert [r["rows_inserted"] for r in runs.write_post_tables(spark, folder, out, dedup=True).collect()] == [1]
+
+
 def test_daily_counts_take_the_earliest_message(spark, folders):
     expected = sorted(map(tuple, reports.posts_by_upload_date(spark, folders[0]).collect()))
     streamed = streams.daily_ingest_stream(spark, folders[0], max_files_per_trigger=1)
