@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.bin_slack import pack_whole_documents
 from postlens.llm.class_lm import score_texts
 from postlens.llm.exact_dedup import find_copies
 from postlens.llm.mixing import mix_sources
@@ -67,6 +68,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(table(spark, folder, "documents"))
 
 
+def whole_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in training sequences of 1024 tokens, uncut unless it is longer."""
+    return pack_whole_documents(table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Places of personal data in each document."""
     return find_personal_data(table(spark, folder, "documents"))
