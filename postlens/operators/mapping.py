@@ -4,14 +4,16 @@ For every field rule, in order: read the dotted source path, run the
 preprocessing steps, validate (a failing value becomes the rule's default, else
 NULL), truncate to the maximum length, and cast to the column type.  Computed
 fields follow in spec order and may read earlier columns.  All of it compiles
-to two projections over the parsed variant, plus one lexicon join when the
-spec asks for language or sentiment.
+to a few projections over the parsed variant.
+
+Posts of several platforms are mapped together: each column then takes the rule
+of the post's own platform, so every post is read and parsed once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from postlens.functions.registry import DEFAULT_REGISTRY, ComputeContext, Functi
 from postlens.functions.text import WHITESPACE_CLASS, truncate_text
 from postlens.functions.times import iso_instant, parse_post_timestamp, upload_day
 from postlens.operators.language import with_language
-from postlens.specs import FieldRule, MappingSpec
+from postlens.specs import ComputedRule, FieldRule, MappingSpec
 
 #: Spec column types and their Spark types.
 SPARK_TYPES = {
@@ -107,118 +109,141 @@ def field_expression(rule: FieldRule, raw: Column, registry: FunctionRegistry =
         out = F.when(_passes(rule.validation, value), out).otherwise(default)
     if rule.max_length and spark_type == "string":
         out = truncate_text(out, rule.max_length)
-    return out.alias(rule.target)
+    return out
+
 
+def by_platform(options: dict[str | None, Column]) -> Column:
+    """The option of the post's own platform, null if it has none.  A single option for None holds for every platform."""
+    if None in options:
+        return options[None]
+    (first, column), *others = options.items()
+    chosen = F.when(F.col("platform") == F.lit(first), column)
+    for platform, column in others:
+        chosen = chosen.when(F.col("platform") == F.lit(platform), column)
+    return chosen
 
-def _compiled_fields(spec: MappingSpec, registry: FunctionRegistry, src_items: tuple) -> tuple[list[Column], list[str]]:
-    """Column expressions of a spec's mapped fields, built once per spec and registry.
+
+def _compiled_fields(specs: dict[str | None, MappingSpec], registry: FunctionRegistry, src_col: dict[str, str]) -> dict[str, Column]:
+    """Column expressions of all mapped fields, by target.
 
     The expressions only refer to the extracted ``__src<i>`` columns by name, so
-    the same unresolved expressions serve every DataFrame the spec is applied
+    the same unresolved expressions serve every DataFrame the specs are applied
     to; building them is the costly part of planning a mapping.
     """
-    def build():
-        src_col = dict(src_items)
-        mapped: list[Column] = []
-        targets: list[str] = []
+    options: dict[str, dict[str | None, Column]] = {}
+    for platform, spec in specs.items():
         for rule in spec.fields:
-            if rule.target in targets:
-                continue
-            targets.append(rule.target)
-            mapped.append(field_expression(rule, F.col("__raw"), registry, F.col(src_col[rule.source])))
-        return mapped, targets
-
-    mapped, targets = cached(("spec-fields", spec.platform, spec.version, id(spec), registry.functions(), src_items), build)
-    return list(mapped), list(targets)
+            of_target = options.setdefault(rule.target, {})
+            if platform not in of_target:
+                of_target[platform] = field_expression(rule, F.col("__raw"), registry, F.col(src_col[rule.source]))
+    return {target: by_platform(of_target) for target, of_target in options.items()}
 
 
-def _computed_layers(spec: MappingSpec, registry: FunctionRegistry, columns: list[str]) -> list[dict[str, Column]]:
+def _computed_layers(specs: dict[str | None, MappingSpec], registry: FunctionRegistry, columns: list[str]) -> list[dict[str, Column]]:
     """Computed-field expressions grouped so that each layer reads only columns of earlier stages."""
+    pending: dict[str, dict[str | None, ComputedRule]] = {}
+    for platform, spec in specs.items():
+        for rule in spec.computed:
+            if rule.computation not in registry.table_computations:
+                pending.setdefault(rule.target, {})[platform] = rule
+    spec_columns = set().union(*(spec.columns for spec in specs.values()))
     layers = []
     available = list(columns)
-    pending = [r for r in spec.computed if r.computation not in registry.table_computations]
-    targets_pending = {r.target for r in pending}
     while pending:
         layer: dict[str, Column] = {}
-        waiting = []
-        for rule in pending:
-            ctx = ComputeContext(F.col("__raw"), tuple(available))
-            expr = registry.computations[rule.computation](ctx)
-            if ctx.accessed & (targets_pending - set(available)) - {rule.target}:
-                waiting.append(rule)
-                continue
-            layer[rule.target] = expr.cast(SPARK_TYPES.get(rule.type.upper(), "string"))
+        for target, rules in pending.items():
+            options, accessed = {}, set()
+            for platform, rule in rules.items():
+                own = tuple(c for c in available if c in specs[platform].columns or c not in spec_columns)
+                ctx = ComputeContext(F.col("__raw"), own)
+                options[platform] = registry.computations[rule.computation](ctx).cast(SPARK_TYPES.get(rule.type.upper(), "string"))
+                accessed |= ctx.accessed & specs[platform].columns
+            # what one platform computes, another may have read from its posts
+            options |= {platform: F.col(target) for platform, spec in specs.items()
+                        if platform not in options and target in available and target in spec.columns}
+            if not accessed & (pending.keys() - set(available)) - {target}:
+                layer[target] = by_platform(options)
         if not layer:
-            raise ValueError(f"computed fields of {spec.platform}/{spec.version} depend on each other in a cycle")
+            raise ValueError(f"computed fields depend on each other in a cycle: {', '.join(pending)}")
         layers.append(layer)
         available.extend(layer)
-        pending = waiting
+        pending = {target: rules for target, rules in pending.items() if target not in layer}
     return layers
 
 
-def map_records(posts: DataFrame, spec: MappingSpec, *, lexicon: DataFrame | None = None, as_of=DEFAULT_AS_OF,
+def map_records(posts: DataFrame, spec: MappingSpec | Iterable[MappingSpec], *, lexicon: DataFrame | None = None, as_of=DEFAULT_AS_OF,
                 key_cols: Sequence[str] = ("snapshot_path", "line_no", "elem_pos"), post_col: str = "post",
-                registry: FunctionRegistry = DEFAULT_REGISTRY, keep_scores: bool = False) -> DataFrame:
-    """Map raw posts (``key_cols``, ``post`` variant and crawl context columns) with a spec.
+                registry: FunctionRegistry = DEFAULT_REGISTRY, keep_scores: bool = False, keep_post: bool = False) -> DataFrame:
+    """Map raw posts (``key_cols``, ``post`` variant and crawl context columns) with a spec, or each with that of its platform.
 
     The result has the key columns, the 12 core columns, the mapped targets in
     spec order and the computed columns in spec order (a name already present
     is not repeated).  Language and sentiment need ``lexicon``; without it they
     are left out.  ``keep_scores`` also keeps the lexicon ``hits`` and
-    ``scored_tokens`` behind them.
+    ``scored_tokens`` behind them, ``keep_post`` the raw post.
+
+    With several specs, posts of other platforms are left out, the result has the columns of all specs, and a column is null for
+    platforms that don't have it.  Columns of one name must have one type.
     """
-    registry.check(spec)
+    if isinstance(spec, MappingSpec):
+        specs: dict[str | None, MappingSpec] = {None: spec}
+    else:
+        specs = {s.platform: s for s in spec}
+        posts = posts.where(F.col("platform").isin(*specs))
+    for one in specs.values():
+        registry.check(one)
     raw = F.col(post_col)
-    sources = spec.mapped_sources
-    if spec.id_source not in sources:
-        sources = [*sources, spec.id_source]
+    sources = list(dict.fromkeys(src for one in specs.values() for src in (*one.mapped_sources, one.id_source)))
     src_col = {src: f"__src{i}" for i, src in enumerate(sources)}
     ctx_cols = [F.col(c) if c in posts.columns else F.lit(None).cast("string").alias(c) for c in CONTEXT_COLUMNS]
     # Stage 1: read every source path once; later stages refer to these columns.
     extracted = posts.select(*[F.col(k) for k in key_cols], *ctx_cols, raw.alias("__raw"),
                              *[J.member(raw, src).alias(name) for src, name in src_col.items()])
-    post_key = J.as_text(F.col(src_col[spec.id_source]))
+    post_key = by_platform({p: J.as_text(F.col(src_col[one.id_source])) for p, one in specs.items()})
     header = [
         *[F.col(k) for k in key_cols],
         F.concat(F.coalesce(post_key, F.lit("")), F.lit("_"), F.col("crawl_id")).alias("id"),
         *[F.col(c) for c in CONTEXT_COLUMNS],
         _as_of_literal(as_of).alias("processed_date"),
-        F.lit(spec.version).alias("schema_version"),
+        by_platform({p: F.lit(one.version) for p, one in specs.items()}).alias("schema_version"),
         F.lit(PROCESSING_VERSION).alias("processing_version"),
     ]
-    mapped, targets = _compiled_fields(spec, registry, tuple(src_col.items()))
-    base_names = [*key_cols, *CORE_COLUMNS[:-1]]
+    built = (tuple((p, one.version, id(one)) for p, one in specs.items()), registry.functions())
+    mapped = cached(("spec-fields", *built), lambda: _compiled_fields(specs, registry, src_col))
+    targets = list(mapped)
     # Stage 2: preprocess, validate, truncate and type every mapped column.
-    stage = extracted.select(*header, "__raw", *mapped)
-    aliases = {a: F.col(src) for a, src in spec.aliases.items() if a not in targets}
-    if aliases:
-        targets.extend(aliases)
-        stage = stage.withColumns(aliases)
+    stage = extracted.select(*header, "__raw", *(column.alias(target) for target, column in mapped.items()))
+    aliases: dict[str, dict[str | None, Column]] = {}
+    for p, one in specs.items():
+        for target, source in one.aliases.items():
+            if all(rule.target != target for rule in one.fields):
+                aliases.setdefault(target, {})[p] = F.col(source)
+    for target, options in aliases.items():
+        copied = by_platform(options)
+        stage = stage.withColumn(target, F.coalesce(copied, F.col(target)) if target in targets else copied)
+    targets.extend(target for target in aliases if target not in targets)
     # Stage 3: computed columns, added in dependency layers (a layer may read earlier layers).
-    layers = cached(("spec-computed", spec.platform, spec.version, id(spec), registry.functions(), tuple(stage.columns)),
-                    lambda: _computed_layers(spec, registry, list(stage.columns)))
-    computed_names: list[str] = []
+    layers = cached(("spec-computed", *built, tuple(stage.columns)), lambda: _computed_layers(specs, registry, list(stage.columns)))
     for layer in layers:
         stage = stage.withColumns(layer)
-        computed_names.extend(layer)
-    table_steps = [(r.target, r.computation) for r in spec.computed if r.computation in registry.table_computations]
-    computed_names.extend(t for t, _ in table_steps)
-    computed_names = [r.target for r in spec.computed if r.target in computed_names]
-    if table_steps:
-        if lexicon is None:
-            computed_names = [n for n in computed_names if n not in dict(table_steps)]
-        else:
-            body = F.coalesce(*[F.when(J.present(F.col(n)), F.col(n)) for n in ("post_content", "description")
-                                if n in stage.columns] or [F.lit(None).cast("string")])
-            scored = with_language(stage, [*key_cols, "crawl_id"], body, lexicon)
-            rename = {"detect_language": "language", "calculate_sentiment": "sentiment_score"}
-            for target, comp in table_steps:
-                scored = scored.withColumn(target, F.col(rename[comp]))
-            stage = scored
-    order: list[str] = []
+    steps = {rule.target: {} for one in specs.values() for rule in one.computed if rule.computation in registry.table_computations}
+    if steps and lexicon is not None:
+        for p, one in specs.items():
+            for rule in one.computed:
+                if rule.target in steps:
+                    steps[rule.target][p] = F.col({"detect_language": "__language", "calculate_sentiment": "__sentiment"}[rule.computation])
+        body = F.coalesce(*[F.when(J.present(F.col(n)), F.col(n)) for n in ("post_content", "description")
+                            if n in stage.columns] or [F.lit(None).cast("string")])
+        body = by_platform({p: body for options in steps.values() for p in options})
+        scored = with_language(stage, [*key_cols, "crawl_id"], body, lexicon).withColumnsRenamed(
+            {"language": "__language", "sentiment_score": "__sentiment"})
+        stage = scored.withColumns({target: by_platform(options) for target, options in steps.items()})
+    elif steps:
+        stage = stage.drop(*steps)
+    computed = [rule.target for one in specs.values() for rule in one.computed]
     extra = ["hits", "scored_tokens"] if keep_scores else []
-    for name in [*base_names, "data_quality_score", *targets, *computed_names, *extra]:
-        if name not in order and name in stage.columns:
-            order.append(name)
-    return stage.select(*order)
-
+    if keep_post:
+        stage = stage.withColumn(post_col, F.col("__raw"))
+        extra.append(post_col)
+    order = dict.fromkeys([*key_cols, *CORE_COLUMNS, *targets, *computed, *extra])
+    return stage.select(*(name for name in order if name in stage.columns))

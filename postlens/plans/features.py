@@ -1,8 +1,8 @@
 """Per-post reports: the individual mapping steps and enrichments, one row per post (or member).
 
 Raw-level reports read the parsed variant directly; mapped-level reports read
-the typed platform tables.  All are narrow projections or ``explode``s of the
-post rows, so none of them shuffles except the lexicon lookups.
+the typed columns.  All are narrow projections or ``explode``s of the post rows,
+so none of them shuffles.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from postlens.functions.structured import parse_links, parse_reactions, reaction
 from postlens.functions.tags import extract_hashtag_names, extract_mention_names, normalize_hashtags
 from postlens.functions.text import clean_text, collapse_whitespace, truncate_text
 from postlens.functions.times import parse_post_timestamp, upload_date
-from postlens.operators.mapping import preprocessed
+from postlens.operators.mapping import by_platform, preprocessed
 from postlens.functions.registry import DEFAULT_REGISTRY
 from postlens.plans import posts as P
 from postlens.jobs.outputs import OutputLayout
@@ -149,12 +149,12 @@ MAPPED_COMMON = ["snapshot_path", "line_no", "elem_pos", "platform"]
 
 def _mapped_union(spark, base_dir, per_platform: dict[str, list[Column]], with_language=False,
                   keep_scores=False) -> DataFrame:
+    """Columns of mapped posts, one list for each platform; columns at the same place get the name of the first."""
     lexicon = read_table(spark, base_dir, "lexicon") if with_language else None
-    out = None
-    for platform, cols in per_platform.items():
-        m = P.map_platform(P.crawl_posts(spark, base_dir, platform), platform, lexicon, keep_scores=keep_scores).select(*MAPPED_COMMON, *cols)
-        out = m if out is None else out.unionByName(m)
-    return out
+    m = P.map_platforms(P.supported_posts(spark, base_dir, per_platform), lexicon, keep_scores=keep_scores)
+    names = m.select(*next(iter(per_platform.values()))).columns
+    merged = [by_platform(dict(zip(per_platform, options))) for options in zip(*per_platform.values())]
+    return m.select(*MAPPED_COMMON, *(column.alias(name) for name, column in zip(names, merged)))
 
 
 def engagement_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,12 +222,10 @@ def validate_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every mapped value that failed its validation rule, with what replaced it."""
     from postlens.operators.mapping import _passes
 
-    out = None
+    per_platform = {}
     for platform in P.PLATFORMS:
-        posts = P.crawl_posts(spark, base_dir, platform)
-        spec = get_spec(platform)
         failures = []
-        for rule in spec.fields:
+        for rule in get_spec(platform).fields:
             if not rule.validation:
                 continue
             value = preprocessed(rule, F.col("post"), DEFAULT_REGISTRY)
@@ -236,11 +234,9 @@ def validate_fields(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.lit(rule.target).alias("column_name"), F.lit(rule.validation).alias("rule"),
                 text.alias("raw_value"),
                 F.lit(None if rule.default is None else str(rule.default)).cast("string").alias("replaced_by"))))
-        rows = (posts.where(F.col("platform") == F.lit(platform))
-                .select(*MAPPED_COMMON, F.explode(F.array_compact(F.array(*failures))).alias("f"))
-                .select(*MAPPED_COMMON, "f.*"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+        per_platform[platform] = F.array_compact(F.array(*failures))
+    return P.supported_posts(spark, base_dir).select(*MAPPED_COMMON, F.explode(by_platform(per_platform)).alias("f")).select(
+        *MAPPED_COMMON, "f.*")
 
 
 def detect_platform(spark: SparkSession, base_dir: str) -> DataFrame:

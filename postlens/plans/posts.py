@@ -9,10 +9,12 @@ its size is known, so the large post side is never shuffled for it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.mapping import DEFAULT_AS_OF, map_records
+from postlens.operators.mapping import DEFAULT_AS_OF, by_platform, map_records
 from postlens.sources import messages as M
 from postlens.sources import snapshots as S
 from postlens.sources.tables import read_table
@@ -55,9 +57,10 @@ def crawl_posts(spark: SparkSession, base_dir: str, platform: str | None = None)
                             read_table(spark, base_dir, "snapshot_lines"), platform)
 
 
-def supported_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw posts of accepted crawls whose platform has a spec."""
-    return crawl_posts(spark, base_dir).where(F.col("platform").isin(*PLATFORMS))
+def supported_posts(spark: SparkSession, base_dir: str, platforms: Iterable[str] = PLATFORMS) -> DataFrame:
+    """Raw posts of the accepted crawls of some platforms."""
+    own = crawls(spark, base_dir).where(F.col("platform").isin(*platforms))
+    return crawl_posts_from_crawls(own, read_table(spark, base_dir, "snapshot_lines"))
 
 
 def map_platform(posts: DataFrame, platform: str, lexicon: DataFrame | None = None, as_of=DEFAULT_AS_OF,
@@ -68,6 +71,11 @@ def map_platform(posts: DataFrame, platform: str, lexicon: DataFrame | None = No
                        keep_scores=keep_scores)
 
 
+def map_platforms(posts: DataFrame, lexicon: DataFrame | None = None, **options) -> DataFrame:
+    """Map posts of all platforms, each with its platform's spec, into one wide table."""
+    return map_records(posts, [get_spec(p) for p in PLATFORMS], lexicon=lexicon, **options)
+
+
 def mapped_posts(spark: SparkSession, base_dir: str, platform: str, with_language: bool = True,
                  as_of=DEFAULT_AS_OF, keep_scores: bool = False) -> DataFrame:
     lexicon = read_table(spark, base_dir, "lexicon") if with_language else None
@@ -76,23 +84,17 @@ def mapped_posts(spark: SparkSession, base_dir: str, platform: str, with_languag
 
 def all_mapped(spark: SparkSession, base_dir: str, columns: list[str], with_language: bool = False,
                as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The three platform tables projected onto shared columns and unioned.
+    """Mapped posts of all platforms with shared columns, from one pass over the snapshots.
 
     ``post_key`` (post_id for Facebook, video_id otherwise) and ``engagement``
     (total_reactions for Facebook, total_engagement otherwise) are derived so
     cross-platform reports need no per-platform code.
     """
     lexicon = read_table(spark, base_dir, "lexicon") if with_language else None
-    parts = []
-    for platform in PLATFORMS:
-        m = map_platform(crawl_posts(spark, base_dir, platform), platform, lexicon, as_of)
-        m = (m.withColumn("post_key", F.col(POST_KEY_COLUMN[platform]))
-             .withColumn("engagement", F.col("total_reactions" if platform == "facebook" else "total_engagement")))
-        parts.append(m.select(*[F.col(c) if c in m.columns else F.lit(None).alias(c) for c in columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    m = map_platforms(supported_posts(spark, base_dir), lexicon, as_of=as_of)
+    m = (m.withColumn("post_key", by_platform({p: F.col(key) for p, key in POST_KEY_COLUMN.items()}))
+         .withColumn("engagement", F.coalesce("total_reactions", "total_engagement")))
+    return m.select(*[F.col(c) if c in m.columns else F.lit(None).alias(c) for c in columns])
 
 
 def _ordered(df: DataFrame, first: list[str]) -> DataFrame:
@@ -163,9 +165,7 @@ def flatten_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     versions and score at top level, YouTube without the duplicate date_posted."""
     from postlens.sinks.tables import flatten_for_table
 
-    lexicon = read_table(spark, base_dir, "lexicon")
-    out = None
-    for platform in PLATFORMS:
-        part = flatten_for_table(map_platform(crawl_posts(spark, base_dir, platform), platform, lexicon), platform)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    mapped = map_platforms(supported_posts(spark, base_dir), read_table(spark, base_dir, "lexicon"))
+    posted = F.col("date_posted")
+    flat = flatten_for_table(mapped, "facebook").withColumn("post_day", F.to_date(posted))
+    return flat.withColumn("date_posted", F.when(F.col("platform") != F.lit("youtube"), posted))

@@ -220,10 +220,7 @@ def approx_distinct_posts(spark: SparkSession, base_dir: str, lg_config_k: int =
 
 def engagement_rate_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile engagement rate per platform and competitor."""
-    parts = [P.mapped_posts(spark, base_dir, p, with_language=False).select("platform", "competitor",
-                                                                             "engagement_rate")
-             for p in ("tiktok", "youtube")]
-    m = parts[0].unionByName(parts[1])
+    m = _mapped(spark, base_dir, ["platform", "competitor", "engagement_rate"]).where(F.col("platform") != F.lit("facebook"))
     q = F.percentile_approx("engagement_rate", [0.5, 0.9, 0.99], accuracy)
     return m.groupBy("platform", "competitor").agg(F.count(F.lit(1)).alias("posts"), q.alias("q")).select(
         "platform", "competitor", "posts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

@@ -31,10 +31,9 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     ``min_by`` is an aggregate, so redeliveries are combined map-side before
     the shuffle on ``message_id``.
     """
-    others = [c for c in messages.columns if c != "message_id"]
     order = F.struct("delivery_attempt", "publish_time", "data")
     return (messages.groupBy("message_id")
-            .agg(F.min_by(F.struct(*others), order).alias("m"))
+            .agg(F.min_by(F.struct("publish_time", "data"), order).alias("m"))
             .select("message_id", "m.*"))
 
 

@@ -50,6 +50,11 @@ class MappingSpec:
                 seen.append(rule.source)
         return seen
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns that posts of this spec have of their own."""
+        return {rule.target for rule in (*self.fields, *self.computed)} | set(self.aliases)
+
 
 def f(source, target, type_, *steps, check=None, max_len=None, default=None, required=False) -> FieldRule:
     """Compact constructor used by the spec tables."""

@@ -289,37 +289,21 @@ def upload_day(text):
     return None if d == "unknown" else dt.date.fromisoformat(d)
 
 
-def strip_hash(s, ch):
-    return s.lstrip(ch)
+def plain_tags(value):
+    """Tags of a list of strings: without '#' in front, in lower case, trimmed, never empty."""
+    strings = [v for v in value if isinstance(v, str)] if isinstance(value, list) else []
+    return [tag for tag in (s.lstrip("#").lower().strip() for s in strings) if tag]
 
 
-def normalize_hashtags(v):
-    if not isinstance(v, list):
-        return []
-    out = []
-    for t in v:
-        if isinstance(t, str):
-            c = strip_hash(t, "#").lower().strip()
-            if c:
-                out.append(c)
-    return out
-
-
-def names(v, first, second, prefix, lower):
-    if not isinstance(v, list):
-        return []
-    out = []
-    for e in v:
-        if isinstance(e, dict):
-            n = e[first] if first in e else e.get(second, "")
-            n = jtext(n) if n is not None else None
-            if n:
-                n = strip_hash(n, prefix)
-                out.append(n.lower() if lower else n)
-        elif isinstance(e, str):
-            n = strip_hash(e, prefix)
-            out.append(n.lower() if lower else n)
-    return out
+def named(value, *keys):
+    """Names in a list that mixes strings with objects; an object has its name under the first of ``keys`` that it holds."""
+    for element in value if isinstance(value, list) else []:
+        match element:
+            case str():
+                yield element
+            case dict() if keys_held := [key for key in keys if key in element]:
+                if element[keys_held[0]] not in (None, ""):
+                    yield jtext(element[keys_held[0]])
 
 
 def json_to_string(v):
@@ -386,13 +370,13 @@ def step(name, value, raw):
             return fn(value) if isinstance(value, str) else None
         return fn(value if value is not None else "")
     if name == "normalize_hashtags":
-        return normalize_hashtags(value)
+        return plain_tags(value)
     if name == "normalize_keywords":
         return [s.strip().lower() for s in value if isinstance(s, str) and s.strip()] if isinstance(value, list) else []
     if name == "extract_hashtag_names":
-        return names(value, "name", "text", "#", True)
+        return [name.lstrip("#").lower() for name in named(value, "name", "text")]
     if name == "extract_mention_names":
-        return names(value, "username", "name", "@", False)
+        return [name.lstrip("@") for name in named(value, "username", "name")]
     if name == "parse_iso_timestamp":
         return posted_at(jtext(value) if raw else value)
     if name == "extract_date_only":
@@ -577,10 +561,6 @@ def map_post(spec, crawl, post, lexicon=None):
 
 # ---------------------------------------------------------------- media
 
-PHOTO_MARKERS = (".jpg", ".jpeg", ".png", ".gif", ".webp", ".bmp", "scontent.", "fbcdn.net", "/photos/",
-                 "/profile_image/", "/cover_photo/", "/photo.php")
-
-
 def ptext(post, path):
     ok, v = get_path(post, path)
     t = jtext(v) if ok else None

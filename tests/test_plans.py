@@ -37,4 +37,5 @@ def test_scan_reads_only_needed_columns(spark, folder):
     df = reports.competitor_daily_tiktok(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "line:string" in plan
-    assert "subscription" not in plan and "delivery_attempt:" not in plan
+    assert "delivery_attempt" in plan  # it tells which delivery of a message counts
+    assert "subscription" not in plan and "attributes" not in plan
