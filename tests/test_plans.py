@@ -39,3 +39,9 @@ def test_scan_reads_only_needed_columns(spark, folder):
     assert "line:string" in plan
     assert "delivery_attempt" in plan  # it tells which delivery of a message counts
     assert "subscription" not in plan and "attributes" not in plan
+
+
+@pytest.mark.parametrize("query", [reports.posts_by_upload_date, dedup.dedup_new_posts, posts.normalize_facebook, features.validate_posts])
+def test_snapshots_are_read_once(spark, folder, query):
+    plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [snapshot_path") == 1

@@ -1,53 +1,27 @@
 """Results depend on the input and the parameters only: not on earlier runs, nor on how a stream is cut into batches."""
 
-import base64
-import datetime as dt
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.functions.registry import FunctionRegistry
+from crawl_data import message, video, write_tables
+from postlens.functions.registry import FunctionRegistry, Value
 from postlens.operators import profiling as OP
+from postlens.operators.mapping import map_records
 from postlens.plans import dedup, features, media, reports, runs
-from postlens.plans import posts as P
+from postlens.specs import MappingSpec, f
 from postlens.streaming import queries as streams
 
-# All crawls and posts here are made up for the tests.
-DAY = dt.datetime(2024, 5, 1)
-
-
-def message(number, crawl, platform, path, hours):
-    data = {"crawl_id": crawl, "snapshot_id": "s", "gcs_path": path, "platform": platform, "competitor": "c", "brand": "b",
-            "category": "k"}
-    text = json.dumps({"event_type": "x", "timestamp": "2024-05-01T00:00:00Z", "source": "t", "data": data})
-    return (f"m{number}", DAY + dt.timedelta(hours=hours), "sub", 1, base64.b64encode(text.encode()).decode())
-
-
-def video(post_id, day):
-    return json.dumps({"id": post_id, "text": "hello", "createTimeISO": f"2024-04-{day:02d}T10:00:00Z", "playCount": 5,
-                       "authorMeta": {"name": "a"}, "webVideoUrl": f"https://example.com/{post_id}"})
-
-
 @pytest.fixture(scope="module")
-def folders(spark, tmp_path_factory, data_dir):
+def folders(spark, tmp_path_factory):
     """Two input folders; in the first, a crawl is announced twice, with the earlier message in the later file."""
     made = []
     for name, posts in (("many", [("p/a", 1, video("1", 1)), ("p/a", 2, video("2", 2)), ("p/b", 1, video("1", 1))]),
                         ("one", [("p/b", 1, video("9", 3))])):
         folder = str(tmp_path_factory.mktemp(name))
         messages = [message(1, "A", "tiktok", "p/a", 5), message(2, "B", "tiktok", "p/b", 1), message(3, "A", "instagram", "p/a", 2)]
-        for row in messages:
-            frame = spark.createDataFrame([row], "message_id string, publish_time timestamp, subscription string, "
-                                                 "delivery_attempt int, data string")
-            frame.withColumn("attributes", F.array().cast("array<struct<key:string,value:string>>")).coalesce(1).write.mode(
-                "append").parquet(f"{folder}/crawl_messages.parquet")
-        spark.createDataFrame(posts, "snapshot_path string, line_no long, line string").write.parquet(
-            f"{folder}/snapshot_lines.parquet")
-        spark.createDataFrame([("1", "tiktok", None, DAY)], "post_key string, platform string, crawl_id string, "
-                                                           "loaded_at timestamp").write.parquet(f"{folder}/loaded_posts.parquet")
-        spark.read.parquet(os.path.join(data_dir, "sf0.001", "lexicon.parquet")).write.parquet(f"{folder}/lexicon.parquet")
+        write_tables(spark, folder, messages, posts)
         made.append(folder)
     return made
 
@@ -65,11 +39,8 @@ def test_tables_with_and_without_dedup(spark, folders):
 
 
 def test_posts_of_another_input_are_not_stored_again(spark, folders, tmp_path):
-    later, out = str(tmp_path / "later"), str(tmp_path / "out")
-    for table in ("crawl_messages", "loaded_posts", "lexicon"):
-        spark.read.parquet(f"{folders[1]}/{table}.parquet").write.parquet(f"{later}/{table}.parquet")
-    spark.createDataFrame([("p/b", 2, video("9", 3)), ("p/b", 3, video("10", 3))], "snapshot_path string, line_no long, line string").write.parquet(
-        f"{later}/snapshot_lines.parquet")
+    out = str(tmp_path / "out")
+    later = write_tables(spark, str(tmp_path / "later"), [message(2, "B", "tiktok", "p/b", 1)], [("p/b", 2, video("9", 3)), ("p/b", 3, video("10", 3))])
     for folder in (folders[1], later, folders[1], later):
         assert [r["rows_inserted"] for r in runs.write_post_tables(spark, folder, out, dedup=True).collect()] == [1]
 
@@ -114,8 +85,18 @@ def test_paths_have_no_depth_limit(spark):
 
 
 def test_a_function_registered_again_replaces_the_first(spark):
+    spec = MappingSpec("tiktok", "test", "id", (f("text", "text", "STRING", "mark"),), (), (), 0.0)
+    posts = spark.createDataFrame([(1, "A", '{"text": "Ab"}')], "n int, crawl_id string, text string").select(
+        "n", "crawl_id", F.parse_json("text").alias("post"))
     registry = FunctionRegistry()
-    registry.register_preprocessing("mark", lambda c: c, "string")
-    before = registry.functions()
-    registry.register_preprocessing("mark", lambda c: F.upper(c), "string")
-    assert registry.functions() != before and "tiktok" in P.PLATFORMS
+    for change, expected in ((F.lower, "ab"), (F.upper, "AB")):
+        registry.register_preprocessing("mark", lambda value, change=change: Value(change(value.col.cast("string")), "string"))
+        assert map_records(posts, spec, key_cols=["n"], registry=registry).first()["text"] == expected
+
+
+def test_number_kinds(spark):
+    posts = spark.createDataFrame([("tiktok", '{"a": 1, "b": 1.0, "c": 1e2, "d": 123456789012345678901234, "e": 1.5}')], "platform string, text string")
+    found = OP.infer_types(OP.walk_nodes(posts.select("platform", F.parse_json("text").alias("post")), [])).collect()
+    assert {r["path"]: (r["types_seen"], r["inferred_type"]) for r in found} == {
+        "a": (["integer"], "INT64"), "b": (["number"], "FLOAT64"), "c": (["number"], "FLOAT64"), "d": (["integer"], "INT64"),
+        "e": (["number"], "FLOAT64")}
