@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+import zlib
 from dataclasses import dataclass
 
 
+def input_name(base_dir: str) -> str:
+    """A folder name for the outputs of an input folder; the checksum tells ``a-b`` from ``a_b``."""
+    return f"{re.sub(r'[^A-Za-z0-9]+', '_', base_dir).strip('_') or 'input'}-{zlib.crc32(base_dir.encode()):08x}"
+
+
 @dataclass(frozen=True)
 class OutputLayout:
     root: str

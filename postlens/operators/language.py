@@ -58,12 +58,13 @@ def lookup_scores(body: Column, lexicon: DataFrame) -> Column | None:
     for row in rows:
         buckets[row["hash"] % len(buckets)].setdefault(row["word"], []).append({"lang": row["lang"], "polarity": row["polarity"]})
     table = F.from_json(F.lit(json.dumps(buckets)), ENTRIES)
+    languages = sorted({row["lang"] for row in rows}) or [""]
     entries = F.flatten(F.array_compact(F.transform(
         tokens(body), lambda t: F.try_element_at(F.get(table, F.pmod(F.hash(t), F.lit(len(buckets)))), t))))
 
     def scores(found: Column) -> Column:
         hits = F.array(*(F.struct((-F.size(F.filter(found, lambda e: e["lang"] == lang))).alias("below"), F.lit(lang).alias("lang"))
-                         for lang in sorted({row["lang"] for row in rows})) or [F.struct(F.lit(0).alias("below"), F.lit("").alias("lang"))])
+                         for lang in languages))
         best, polar = F.array_min(hits), F.filter(found, lambda e: e["polarity"] != 0)
         total = F.aggregate(polar, F.lit(0.0), lambda total, e: total + e["polarity"])
         return F.struct(

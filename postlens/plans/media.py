@@ -139,11 +139,33 @@ def media_batch_manifest(spark: SparkSession, base_dir: str, as_of: dt.date = DE
     return manifest_from(summary_from(posts, crawls), crawls, MD.explode_items(posts, CONTEXT), as_of)
 
 
+def media_manifest_parts(spark: SparkSession, base_dir: str, max_items: int = 100, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Media batch events of at most ``max_items`` items each, so that no event grows with its crawl.
+
+    Every item first gets its number within the crawl, by counting in buckets of lines.  An event then gathers only the items of its
+    own part.  Joined in the order of ``part``, the events of a crawl hold exactly the items of ``media_batch_manifest``.
+    """
+    crawls = P.crawls(spark, base_dir)
+    posts = posts_with_items(spark, base_dir)
+    numbered = MD.sequence_within(MD.explode_items(posts, CONTEXT), ["crawl_id"], ["line_no", "elem_pos", "item_pos"],
+                                  F.floor(F.col("line_no") / LINES_PER_BUCKET))
+    items = numbered.withColumn("part", F.ceil(F.col("seq") / max_items).cast("int"))
+    events = manifest_from(summary_from(posts, crawls), crawls, items, as_of, parts=max_items)
+    return events.select("crawl_id", "part", "parts", "event_id", "event_type", F.size("media_ids").cast("bigint").alias("items"), "media_ids",
+                         *COUNTED, "priority", "timeout_seconds", "payload")
+
+
 def _of_type(name: str):
     return lambda item: item["type"] == F.lit(name)
 
 
-def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of: dt.date) -> DataFrame:
+#: Columns that count an event's items by type.
+COUNTED = ["videos", "images", "thumbnails", "profile_images", "banner_images"]
+
+
+def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of: dt.date, parts: int | None = None) -> DataFrame:
+    """One event per crawl with media; with ``parts``, one per ``part`` of that many items."""
+    keys = ["crawl_id"] if parts is None else ["crawl_id", "part"]
     crawls = crawls.select("crawl_id", "snapshot_id", "platform", "competitor", "brand", "category")
     plan = _plan_columns(summary, crawls, as_of)
     order = (F.col("line_no"), F.col("elem_pos"), F.col("item_pos"))
@@ -153,14 +175,15 @@ def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of
     def n(t):
         return F.count_if(F.col("type") == F.lit(t)).cast("bigint")
 
-    per_crawl = items.groupBy("crawl_id").agg(
+    per_crawl = items.groupBy(*keys).agg(
         _ordered_list(item_struct, *order).alias("all_items"),
         n("video").alias("videos"), n("image").alias("images"), n("thumbnail").alias("thumbnails"),
         n("profile_image").alias("profile_images"), n("banner_image").alias("banner_images"))
     joined = plan.join(per_crawl.withColumnRenamed("videos", "type_videos")
                        .withColumnRenamed("images", "type_images")
                        .withColumnRenamed("thumbnails", "type_thumbnails"), "crawl_id")
-    event_id = F.concat_ws("_", F.col("crawl_id"), F.col("snapshot_id"), F.lit("batch_media"))
+    event_id = F.concat_ws("_", "crawl_id", "snapshot_id", F.lit("batch_media"), *keys[1:])
+    total = [] if parts is None else [F.ceil(F.col("items") / parts).cast("int").alias("parts")]
     payload = F.to_json(F.struct(
         event_id.alias("event_id"), F.lit("batch-media-download-requested").alias("event_type"),
         F.struct("crawl_id", "snapshot_id", "platform", "competitor", "brand", "category").alias("context"),
@@ -169,9 +192,10 @@ def manifest_from(summary: DataFrame, crawls: DataFrame, items: DataFrame, as_of
                  "profile_images", "banner_images", "posts", "posts_with_media").alias("summary"),
         F.col("all_items").alias("items"),
         F.struct(*(F.filter("all_items", _of_type(t)).alias(t) for t in types)).alias("items_by_type"),
-        F.struct("priority", "timeout_seconds", "parallel_downloads", "base_path").alias("plan")))
+        F.struct("priority", "timeout_seconds", "parallel_downloads", "base_path").alias("plan"),
+        *([F.struct("part", *total).alias("part")] if total else [])))
     return joined.select(
-        "crawl_id", event_id.alias("event_id"), F.lit("batch-media-download-requested").alias("event_type"),
+        *keys, *total, event_id.alias("event_id"), F.lit("batch-media-download-requested").alias("event_type"),
         F.transform("all_items", lambda i: i["media_id"]).alias("media_ids"), F.col("type_videos").alias("videos"), F.col("type_images").alias("images"),
         F.col("type_thumbnails").alias("thumbnails"), "profile_images", "banner_images", "priority",
         "timeout_seconds", payload.alias("payload"))

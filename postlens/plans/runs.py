@@ -9,7 +9,6 @@ idempotent, do not duplicate -- the same sink tables.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import time
 from functools import reduce
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.jobs.ingest import ingest_all, _iso
 from postlens.jobs.media_batch import MANIFEST_TOPIC, media_batch_all
-from postlens.jobs.outputs import OutputLayout
+from postlens.jobs.outputs import OutputLayout, input_name
 from postlens.operators import runs as R
 from postlens.operators.mapping import DEFAULT_AS_OF
 from postlens.plans import media as PM
@@ -31,8 +30,7 @@ from postlens.sources.tables import read_table
 
 
 def default_output(spark: SparkSession, base_dir: str, job: str) -> OutputLayout:
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", base_dir).strip("_") or "input"
-    return OutputLayout(work_dir(spark, f"{job}/{slug}"))
+    return OutputLayout(work_dir(spark, f"{job}/{input_name(base_dir)}"))
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

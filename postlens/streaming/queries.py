@@ -9,13 +9,11 @@ never dropped.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.jobs.ingest import run_ingest
-from postlens.jobs.outputs import OutputLayout
+from postlens.jobs.ingest import QUARANTINE_KEY, rejected_messages, run_ingest
+from postlens.jobs.outputs import OutputLayout, input_name
 from postlens.operators import tracking as TR
 from postlens.operators.mapping import DEFAULT_AS_OF
 from postlens.operators.runs import raw_date_text
@@ -29,10 +27,6 @@ from postlens.sources.tables import read_table
 from postlens.streaming.sources import VersionedTable, read_stream
 
 
-def _slug(base_dir: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", base_dir).strip("_") or "input"
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -53,7 +47,7 @@ def ingest_crawls_stream(spark: SparkSession, base_dir: str, output_dir: str | N
                          as_of=DEFAULT_AS_OF, dedup: bool = False) -> DataFrame:
     """The ingest job run continuously over crawl messages; returns the run summary of every processed crawl."""
     checkpoint_dir(spark)
-    slug = _slug(base_dir)
+    slug = input_name(base_dir)
     out = OutputLayout(output_dir or work_dir(spark, f"ingest_stream/{slug}"))
     ckpt = checkpoint or work_dir(spark, f"streams/ingest/{slug}")
     lines = read_table(spark, base_dir, "snapshot_lines")
@@ -63,6 +57,8 @@ def ingest_crawls_stream(spark: SparkSession, base_dir: str, output_dir: str | N
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        decoded = M.decode_ingestion_events(batch)
+        append_new(rejected_messages(decoded), out.quarantine, QUARANTINE_KEY)
         crawls = _new_crawls(batch)
         done = read_if_exists(spark, out.run_summary)
         if done is not None:
@@ -87,7 +83,7 @@ def daily_ingest_stream(spark: SparkSession, base_dir: str, output_dir: str | No
     that choice is made when the counts are added up.
     """
     checkpoint_dir(spark)
-    slug = _slug(base_dir)
+    slug = input_name(base_dir)
     path = output_dir or work_dir(spark, f"daily_counts/{slug}")
     ckpt = checkpoint or work_dir(spark, f"streams/daily/{slug}")
     lines = read_table(spark, base_dir, "snapshot_lines")
@@ -122,7 +118,7 @@ def stream_media_status(spark: SparkSession, base_dir: str, output_dir: str | No
     from postlens.plans.tracking import tracked_media
 
     checkpoint_dir(spark)
-    slug = _slug(base_dir)
+    slug = input_name(base_dir)
     table = VersionedTable(spark, output_dir or work_dir(spark, f"media_state/{slug}"))
     ckpt = checkpoint or work_dir(spark, f"streams/media_state/{slug}")
     updates = read_stream(spark, base_dir, "media_status_updates", max_files_per_trigger)
@@ -162,7 +158,7 @@ def stream_redelivery(spark: SparkSession, base_dir: str, output_dir: str | None
     the whole stream appends nothing.
     """
     checkpoint_dir(spark)
-    slug = _slug(base_dir)
+    slug = input_name(base_dir)
     root = output_dir or work_dir(spark, f"redelivery/{slug}")
     ckpt = checkpoint or work_dir(spark, f"streams/redelivery/{slug}")
     lines = read_table(spark, base_dir, "snapshot_lines")

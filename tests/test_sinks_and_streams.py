@@ -46,13 +46,13 @@ def test_ingest_is_idempotent(spark, small, tmp_out):
     out = OutputLayout(tmp_out)
     counts = {p: spark.read.parquet(p).count() for p in (out.run_log, out.outbox, out.media_tracking, out.quarantine)}
     files = sorted(os.path.relpath(os.path.join(d, f), out.archive) for d, _, fs in os.walk(out.archive)
-                   for f in fs if f.endswith(".json"))
+                   for f in fs if f.endswith(".txt"))
     assert files
     second = _rows(runs.ingest_crawls(spark, small, output_dir=tmp_out), ["crawl_id"])
     assert first == second
     assert counts == {p: spark.read.parquet(p).count() for p in counts}
     files2 = sorted(os.path.relpath(os.path.join(d, f), out.archive) for d, _, fs in os.walk(out.archive)
-                    for f in fs if f.endswith(".json"))
+                    for f in fs if f.endswith(".txt"))
     assert len(files2) == len(files)
     mapped = sum(r["posts_mapped"] for r in first.values())
     tables = sum(spark.read.parquet(out.post_table(f"{p}_posts")).count() for p in ("facebook", "tiktok", "youtube")
