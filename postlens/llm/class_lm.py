@@ -36,6 +36,10 @@ SMOOTHING = 50.0
 ASSIGNED_TOGETHER = 1000
 
 
+#: Rows of a table that the driver fetches at once.
+FETCHED_TOGETHER = 1 << 19
+
+
 @dataclass(frozen=True)
 class ClassSettings:
     classes: int = 64
@@ -107,9 +111,9 @@ class Numbers(dict):
 
 @dataclass
 class ClassModel:
-    """``words`` with their ``counts`` and classes ``of``; occurrences (``sizes``) and different words (``kinds``) of each class."""
+    """``words`` (a line each) with their ``counts`` and classes ``of``; occurrences (``sizes``) and different words (``kinds``) of each class."""
 
-    words: list[str]
+    words: bytes
     counts: np.ndarray
     of: np.ndarray
     sizes: np.ndarray
@@ -121,7 +125,7 @@ class ClassModel:
 
     @cached_property
     def numbers(self) -> Numbers:
-        return Numbers((word.encode(), i) for i, word in enumerate(self.words))
+        return Numbers((word, i) for i, word in enumerate(self.words.split(b"\n")))
 
     @cached_property
     def word_class(self) -> np.ndarray:
@@ -168,6 +172,13 @@ class ClassModel:
         return np.log10((joint + SMOOTHING * own) / (joint.sum(1, keepdims=True) + SMOOTHING))
 
 
+def fetched(table: DataFrame, number: str, numbers: int) -> Iterator[list[np.ndarray]]:
+    """The columns of ``table`` in parts by ``number``, which is below ``numbers``, so that the driver holds little of it twice."""
+    for start in range(0, numbers, FETCHED_TOGETHER):
+        part = table.where((F.col(number) >= start) & (F.col(number) < start + FETCHED_TOGETHER)).toArrow()
+        yield [column.to_numpy() for column in part.columns]
+
+
 def pair_counts(docs: DataFrame, words: list[str]) -> np.ndarray:
     """How often each item follows another, where a text's end also stands before its first word."""
     numbers = docs.sparkSession.sparkContext.broadcast({word.encode(): i + 2 for i, word in enumerate(words)})
@@ -184,9 +195,10 @@ def pair_counts(docs: DataFrame, words: list[str]) -> np.ndarray:
             pair, n = np.unique(line[:-1] * items + line[1:], return_counts=True)
             yield pd.DataFrame({"pair": pair, "n": n})
 
-    found = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = settle(docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
     pairs = np.zeros(items * items, np.int64)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    for pair, n in fetched(found, "pair", items * items):
+        pairs[pair] = n
     return pairs.reshape(items, items)
 
 
@@ -251,13 +263,14 @@ def train_classes(docs: DataFrame, settings: ClassSettings) -> tuple[ClassModel,
     top["class"] = of[2:]
 
     further = settle(further_words(docs, top["word"].tolist(), of[2:], joint), "further")
-    more = further.orderBy(F.desc("n"), "word").limit(max(settings.known_words - settings.class_words, 0)).toPandas()
+    more = further.orderBy(F.desc("n"), "word").limit(max(settings.known_words - settings.class_words, 0)).toArrow()
     rest = further.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
     sizes = np.bincount(top["class"].astype(int), top["n"], len(joint)) + np.bincount(rest["class"].astype(int), rest["n"], len(joint))
     kinds = np.bincount(top["class"].astype(int), minlength=len(joint)) + np.bincount(rest["class"].astype(int), rest["kinds"], len(joint))
-    known = pd.concat([top, more])
-    return ClassModel(known["word"].tolist(), known["n"].to_numpy(np.float64), known["class"].to_numpy(np.int64), sizes, kinds, ends,
-                      total, distinct, (once + 1) / (once + 2 * twice + 2)), further
+    # words hold no white space; one text of them takes a tenth of the memory of a list
+    words = "\n".join([*top["word"], *(word for batch in more.to_batches() for word in batch["word"].to_pylist())]).encode()
+    known = (np.concatenate([top[c].to_numpy(kind), more[c].to_numpy().astype(kind)]) for c, kind in (("n", np.float64), ("class", np.int64)))
+    return ClassModel(words, *known, sizes, kinds, ends, total, distinct, (once + 1) / (once + 2 * twice + 2)), further
 
 
 def class_path(path: bytes, places: np.ndarray | None, classes: np.ndarray | None) -> np.ndarray:
