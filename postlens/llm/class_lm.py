@@ -38,6 +38,8 @@ ASSIGNED_TOGETHER = 1000
 
 #: Rows of a table that the driver fetches at once.
 FETCHED_TOGETHER = 1 << 19
+#: Words that a task holds as objects at once, but for those of one text.
+LINE_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -202,6 +204,19 @@ def pair_counts(docs: DataFrame, words: list[str]) -> np.ndarray:
     return pairs.reshape(items, items)
 
 
+def lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
+    """The words of whole texts between ends, about ``LINE_WORDS`` together."""
+    line = [END.encode()]
+    for batch in batches:
+        for text in batch["text"]:
+            line.extend(words_of(text))
+            line.append(END.encode())
+            if len(line) > LINE_WORDS:
+                yield line
+                line = [END.encode()]
+    yield line
+
+
 def further_words(docs: DataFrame, words: list[str], of: np.ndarray, joint: np.ndarray) -> DataFrame:
     """``word``, ``n`` and ``class`` of all words but the clustered ``words``, whose classes are ``of``.
 
@@ -213,11 +228,7 @@ def further_words(docs: DataFrame, words: list[str], of: np.ndarray, joint: np.n
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = clustered.value.get
-        for batch in batches:
-            line = [END.encode()]
-            for text in batch["text"]:
-                line.extend(words_of(text))
-                line.append(END.encode())
+        for line in lines_of(batches):
             path = np.fromiter((number(word, OTHER_CLASS) for word in line), np.int64, len(line))
             at = np.flatnonzero(path == OTHER_CLASS)
             codes, different = pd.factorize(np.array([line[i].decode() for i in at], object))
