@@ -8,8 +8,8 @@ their full sets.
 
 Only groups are asked for, not all pairs within them.  Documents with equal sets are one node from the start.  In every bucket
 of candidates all nodes are first compared with one of them, which joins most of a group.  Buckets that still hold nodes of
-different groups are then compared as a whole, in blocks, and give only the links that join groups.  So many
-documents that resemble each other just too little cost no row per pair.
+different groups are then searched for links that join these: the nodes outside a bucket's largest group are compared with
+all others, in blocks.  So many documents that resemble each other just too little cost no row per pair.
 """
 
 from __future__ import annotations
@@ -188,25 +188,37 @@ def joining_links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list
 def bridges(live: DataFrame, sets: DataFrame, settings: NearSettings) -> DataFrame:
     """Links (``a``, ``b``) that join the different components which meet in a bucket.
 
-    ``live`` has ``bucket``, ``node``, ``component`` and ``n_shingles``.  A large bucket is dealt into parts, and every two parts are a
-    task of their own, so memory is bounded and no pair is left out.
+    ``live`` has ``bucket``, ``node``, ``component`` and ``n_shingles``.  Nodes of a bucket's largest component are linked with each other
+    already, so only the nodes outside it are compared, each with the whole bucket.  Both sides are dealt into blocks, and every
+    two blocks are a task of their own, so memory is bounded and no pair is left out.
     """
-    mixed = live.groupBy("bucket").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_MEMBERS)).alias("parts")
-    ).where("least < most").select("bucket", "parts")
-    dealt = live.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    blocks = dealt.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
-                          "node", "component").join(sets, "node")
+    groups = live.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("members"))
+    mixed = groups.groupBy("bucket").agg(
+        F.max(F.struct("nodes", "members", "component")).alias("largest"), F.count("*").alias("groups"),
+        F.sum("nodes").alias("nodes"), F.sum("members").alias("members")).where("groups > 1")
+
+    def blocks_of(nodes: Column, members: Column) -> Column:
+        return F.ceil(F.greatest(nodes / BLOCK_NODES, members / BLOCK_MEMBERS))
+
+    mixed = mixed.select(
+        "bucket", F.col("largest.component").alias("joined"), blocks_of(F.col("nodes"), F.col("members")).alias("blocks"),
+        blocks_of(F.col("nodes") - F.col("largest.nodes"), F.col("members") - F.col("largest.members")).alias("outer_blocks"))
+
+    dealt = live.join(mixed, "bucket").withColumn("at", F.xxhash64("node"))
+    outer = dealt.where("component != joined").select(
+        "bucket", "node", "component", F.lit(True).alias("outer"), F.pmod("at", "outer_blocks").alias("low"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("high"))
+    whole = dealt.select(
+        "bucket", "node", "component", F.lit(False).alias("outer"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("outer_blocks") - 1)).alias("low"), F.pmod("at", "blocks").alias("high"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        left, right = (block[block["part"] == block[side].iat[0]] for side in ("low", "high"))
-        # a part may have no nodes
+        left, right = block[block["outer"]], block[~block["outer"]]
+        # a block may have no nodes
         links = [] if left.empty or right.empty else joining_links(left, right, settings.percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return blocks.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+    return outer.unionByName(whole).join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
