@@ -1,8 +1,9 @@
 """Packing token sequences of a fixed length with hardly any padding.
 
-Every document is cut into full windows and one remainder.  Remainders belong to tiers by length (up to 2048, 1024,
-512 tokens and so on).  Starting from the longest tier, each remainder opens a window, whose gap is filled with the
-longest remainders that still fit, from its own or a shorter tier.
+Every document is cut into full windows and one remainder.  Remainders belong to tiers by length (up to 2048, 1024, 512 or
+256 tokens), and each tier has windows of its own size.  Starting from the longest tier, each remainder opens a window, whose
+gap is filled with the longest remainders that still fit, from its own or a shorter tier.  A short window is kept only if
+that fills it completely; otherwise its remainder opens a long window.
 
 That plan needs only the number of remainders of each length, never the remainders themselves: it has at most a few
 thousand rows however large the corpus is.  Each piece then finds its place from its rank among pieces of equal length.
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from postlens.llm.storage import settle
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+#: The shortest tier's windows are this many times shorter than the longest ones.
+SHORTEST_TIER = 8
 #: Pieces of one length numbered by one task.
 NUMBERED_TOGETHER = 100_000
 
@@ -66,39 +69,55 @@ def cut_documents(docs: DataFrame, vocabulary: str, window: int, end_id: int) ->
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECES)
 
 
-def plan_windows(counts: dict[int, int], window: int) -> list[tuple[int, int, int, int, int, int]]:
-    """Where the pieces of each length go: ``(length, first, last, each, sequence, offset)``.
+def longest_fits(lengths: list[int], left: dict[int, int], gap: int) -> tuple[dict[int, int], int]:
+    """How many pieces of which length fill ``gap``, always the longest that fits next, and what stays free."""
+    layout: dict[int, int] = {}
+    while gap:
+        at = bisect_right(lengths, gap) - 1
+        while at >= 0 and layout.get(lengths[at], 0) >= left[lengths[at]]:
+            at -= 1
+        if at < 0:
+            break
+        length = lengths[at]
+        fits = min(gap // length, left[length] - layout.get(length, 0))
+        layout[length] = layout.get(length, 0) + fits
+        gap -= fits * length
+    return layout, gap
+
+
+def plan_windows(counts: dict[int, int], window: int) -> list[tuple[int, int, int, int, int, int, int]]:
+    """Where the pieces of each length go: ``(length, first, last, each, sequence, offset, tier)``.
 
     Pieces of ``length`` with ranks from ``first`` up to before ``last`` fill the sequences from ``sequence`` on, ``each`` of
-    them side by side from ``offset``.  A layout found for one window is repeated while its lengths last.
+    them side by side from ``offset``.  ``tier`` is the size of these sequences' windows; those of one tier have neighbouring
+    numbers.  A layout found for one window is repeated while its lengths last.
     """
     left = {length: n for length, n in counts.items() if n}
     lengths = sorted(left)
     taken = dict.fromkeys(left, 0)
-    runs, sequence = [], 0
+    tiers: dict[int, list[tuple[int, list]]] = {}
     while lengths:
-        layout: dict[int, int] = {}
-        gap = window
-        while gap:
-            at = bisect_right(lengths, gap) - 1
-            while at >= 0 and layout.get(lengths[at], 0) >= left[lengths[at]]:
-                at -= 1
-            if at < 0:
-                break
-            length = lengths[at]
-            fits = min(gap // length, left[length] - layout.get(length, 0))
-            layout[length] = layout.get(length, 0) + fits
-            gap -= fits * length
+        tier = min(window, max(window // SHORTEST_TIER, 1 << (lengths[-1] - 1).bit_length()))
+        layout, gap = longest_fits(lengths, left, tier)
+        if gap and tier < window:  # only long windows may have padding
+            tier = window
+            layout, gap = longest_fits(lengths, left, tier)
         times = min(left[length] // each for length, each in layout.items())
-        offset = 0
+        offset, side_by_side = 0, []
         for length, each in layout.items():
-            runs.append((length, taken[length], taken[length] + times * each, each, sequence, offset))
+            side_by_side.append((length, taken[length], taken[length] + times * each, each, offset))
             offset += length * each
             taken[length] += times * each
             left[length] -= times * each
             if not left[length]:
                 lengths.remove(length)
-        sequence += times
+        tiers.setdefault(tier, []).append((times, side_by_side))
+
+    runs, sequence = [], 0
+    for tier, layouts in sorted(tiers.items(), reverse=True):
+        for times, side_by_side in layouts:
+            runs += [(*piece, sequence, offset, tier) for *piece, offset in side_by_side]
+            sequence += times
     return runs
 
 
@@ -108,8 +127,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
 
     One row per piece: ``doc_id``, ``start`` (its document's ids before it), ``length``, ``ids_crc32`` (of its ids as
     little-endian 32-bit numbers), ``doc_tokens`` (with the end id), ``sequence_id``, ``offset`` in the sequence, ``tier`` (the
-    power of two that holds the piece) and ``step``.  Neighbouring sequences have like layouts, so dealing them out in turn
-    gives every training step the same mix of long and short pieces.
+    size of the sequence's window) and ``step``.  The sequences of a tier have neighbouring numbers, so dealing them out in turn
+    gives every training step as many windows of each size as any other, give or take one.
 
     A null or empty text is its end id alone.  Repeated rows are packed as often as they occur.  No documents give no
     rows.  Other columns are not used.
@@ -132,13 +151,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     ranked = parted.withColumn("rank", F.row_number().over(within) - 1).join(before, ["length", "part"]).withColumn(
         "rank", F.col("rank") + F.col("before"))
 
-    places = spark.createDataFrame(runs, "of long, first long, last long, each long, sequence long, at long")
+    places = spark.createDataFrame(runs, "of long, first long, last long, each long, sequence long, at long, tier long")
     found = (F.col("length") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
     nth = F.col("rank") - F.col("first")
     # the plan's size depends on the window length alone, so it may go to every task
     return ranked.join(F.broadcast(places), found).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-        (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"),
-        F.pow(F.lit(2), F.ceil(F.log2("length"))).cast("long").alias("tier"),
-    ).withColumn("step", F.col("sequence_id") % steps)
+        (F.col("at") + nth % F.col("each") * F.col("length")).alias("offset"), "tier").withColumn("step", F.col("sequence_id") % steps)

@@ -90,12 +90,26 @@ def test_pieces_hold_every_token_once(vocabularies, docs_of, texts):
 
 @given(counts=st.dictionaries(st.integers(1, 64), st.integers(1, 30), max_size=20))
 def test_window_plan_places_all(counts):
-    used, placed = collections.Counter(), collections.Counter()
-    for length, first, last, each, sequence, _ in plan_windows(counts, 64):
+    used, placed, sizes = collections.Counter(), collections.Counter(), {}
+    for length, first, last, each, sequence, _, tier in plan_windows(counts, 64):
         placed[length] += last - first
         for k in range((last - first) // each):
             used[sequence + k] += each * length
-    assert placed == collections.Counter(counts) and all(total <= 64 for total in used.values())
+            assert sizes.setdefault(sequence + k, tier) == tier
+    assert placed == collections.Counter(counts)
+    assert all(total == sizes[i] or total <= sizes[i] == 64 for i, total in used.items())  # only long windows have padding
+
+
+def test_steps_hold_equal_shares_of_each_tier(vocabularies, docs_of):
+    draw = random.Random(2)
+    docs = docs_of([(i, " word" * draw.randrange(1, 150)) for i in range(300)])
+    pieces = pack_documents(docs, os.path.join(vocabularies, "byte_bpe_50k.json"), window=64, step_sequences=40).toPandas()
+    sequences = pieces.drop_duplicates("sequence_id")
+    shares = sequences.groupby(["tier", "step"]).size().unstack(fill_value=0)
+    assert len(shares) > 1 and len(shares.columns) > 5
+    assert (shares.max(axis=1) - shares.min(axis=1) <= 1).all()
+    lengths = pieces.groupby("sequence_id")["length"].sum()
+    assert all(lengths[row.sequence_id] == row.tier for row in sequences.itertuples() if row.tier < 64)
 
 
 def test_mix_meets_targets(docs_of):
