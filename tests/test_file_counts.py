@@ -1,5 +1,7 @@
 """Files follow the days of the posts, not the crawls or tasks that bring them.  The crawls and posts are made up for the test."""
 
+from pathlib import Path
+
 import pytest
 
 from crawl_data import message, video, write_tables
@@ -21,3 +23,9 @@ def test_crawls_share_the_archive_folder_of_a_day(spark, folder, tmp_path):
         days = runs.write_archive(spark, folder, str(tmp_path)).collect()
         assert sorted((r["crawl_id"], r["day"], r["records"]) for r in days) == [(f"C{i}", day, 1) for i in range(CRAWLS) for day in ("01", "02")]
         assert len(list(tmp_path.rglob("*.txt"))) == 2
+
+
+def test_a_day_of_a_post_table_is_one_file(spark, folder, tmp_path):
+    for _ in range(2):
+        assert [r["rows_inserted"] for r in runs.write_post_tables(spark, folder, str(tmp_path)).collect()] == [2 * CRAWLS]
+        assert len(list(Path(tmp_path, "tables/tiktok_posts").rglob("*.parquet"))) == 2
