@@ -1,11 +1,13 @@
 """Files follow the days of the posts, not the crawls or tasks that bring them.  The crawls and posts are made up for the test."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawl_data import message, video, write_tables
-from postlens.plans import runs
+from postlens.plans import posts, runs
 
 CRAWLS = 6
 
@@ -29,3 +31,17 @@ def test_a_day_of_a_post_table_is_one_file(spark, folder, tmp_path):
     for _ in range(2):
         assert [r["rows_inserted"] for r in runs.write_post_tables(spark, folder, str(tmp_path)).collect()] == [2 * CRAWLS]
         assert len(list(Path(tmp_path, "tables/tiktok_posts").rglob("*.parquet"))) == 2
+
+
+def test_posts_are_searched_for_fields_of_their_platform_only(spark):
+    raw = spark.createDataFrame([("p", 1, 0, "C", "tiktok", video("1", 1))],
+                                "snapshot_path string, line_no long, elem_pos int, crawl_id string, platform string, text string")
+    mapped = posts.map_platforms(raw.select("*", F.parse_json("text").alias("post")))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = mapped._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    reads = re.findall(r"(\S+) try_variant_get\(post#\d+, \$\.playCount,", plan)
+    assert reads and set(reads) == {"THEN"}, re.findall(r".{60}playCount.{20}", plan)[:3]
+    assert mapped.first()["play_count"] == 5
