@@ -30,9 +30,10 @@ def store_arrivals(crawls: DataFrame, lines: DataFrame, lexicon: DataFrame, root
     """Add the announcements ``crawls`` and their mapped posts to the store at ``root``; what it holds isn't added again."""
     crawls = crawls.checkpoint()
     known = crawls.where(F.col("platform").isin(*P.PLATFORMS))
-    mapped = P.map_platforms(P.crawl_posts_from_crawls(known, lines), lexicon).withColumn(
+    # the announcement goes through the mapping as a part of the post's key, so the wide mapped posts take part in no join
+    mapped = P.map_platforms(P.crawl_posts_from_crawls(known, lines), lexicon, key_cols=[*P.POST_KEY, *ORDER]).withColumn(
         "post_key", by_platform({p: F.col(key) for p, key in P.POST_KEY_COLUMN.items()}))
-    append_new(mapped.join(crawls.select("crawl_id", *ORDER), "crawl_id"), f"{root}/posts", [*APPENDED, *ORDER], ["platform"])
+    append_new(mapped, f"{root}/posts", [*APPENDED, *ORDER], ["platform"])
     append_new(crawls.select("crawl_id", "platform", *ORDER), f"{root}/crawls", ["crawl_id", *ORDER])
 
 

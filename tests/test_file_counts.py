@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from crawl_data import message, video, write_tables
 from postlens.plans import posts, runs
+from postlens.sources.tables import read_table
+from postlens.streaming import arrivals
 
 CRAWLS = 6
 
@@ -45,3 +47,11 @@ def test_posts_are_searched_for_fields_of_their_platform_only(spark):
     reads = re.findall(r"(\S+) try_variant_get\(post#\d+, \$\.playCount,", plan)
     assert reads and set(reads) == {"THEN"}, re.findall(r".{60}playCount.{20}", plan)[:3]
     assert mapped.first()["play_count"] == 5
+
+
+def test_arriving_posts_are_joined_before_they_are_mapped_only(spark, folder, monkeypatch):
+    written = []
+    monkeypatch.setattr(arrivals, "append_new", lambda rows, *_: written.append(rows))
+    arrivals.store_arrivals(posts.crawls(spark, folder), read_table(spark, folder, "snapshot_lines"), read_table(spark, folder, "lexicon"), "unused")
+    plan = written[0]._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == 2  # lines of announced files, and their crawls
