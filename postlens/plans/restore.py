@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,9 +28,14 @@ def archived_schema(spark: SparkSession, platform: str) -> StructType:
 
 def restore_tables(spark: SparkSession, archive: str, out: OutputLayout) -> None:
     """Append every archived post that isn't there yet to its platform's table below ``out``; nothing but the archive is read."""
-    for platform in P.PLATFORMS:
+
+    def restore(platform: str) -> None:
         mapped = A.read_archive(spark, archive, platform, archived_schema(spark, platform))
-        T.append_posts(T.flatten_for_table(mapped, platform), platform, out.post_table(T.table_name(platform)))
+        if mapped is not None:
+            T.append_posts(T.flatten_for_table(mapped, platform), platform, out.post_table(T.table_name(platform)))
+
+    with ThreadPoolExecutor(max_workers=len(P.PLATFORMS)) as pool:  # the platforms have tables of their own
+        list(pool.map(restore, P.PLATFORMS))
 
 
 def rebuild_from_archive(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,3 +32,13 @@ def test_a_batch_of_messages_is_decoded_once(spark, folder, tmp_path, monkeypatc
     monkeypatch.setattr(streaming.M, "decode_payloads", lambda messages: decoded.append(1) or decode(messages))
     summary, = streaming.ingest_crawls_stream(spark, folder, str(tmp_path / "out"), str(tmp_path / "progress")).collect()
     assert (summary["posts_mapped"], len(decoded)) == (8, 1)
+
+
+def test_days_of_a_month_are_archived_by_one_task(spark, folder, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert runs.write_archive(spark, folder, str(tmp_path)).count() == 8
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [file.name for file in tmp_path.rglob("*.txt")]
+    assert len(files) == 8 and len({re.match(r"part-\d+", name)[0] for name in files}) == 1
