@@ -69,7 +69,7 @@ def stream_ingest_dedup(spark: SparkSession, base_dir: str, output_dir: str | No
     stream = read_stream(spark, base_dir, "crawl_messages", max_files_per_trigger)
     stream.writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint or f"{root}/progress").trigger(availableNow=True).start().awaitTermination()
-    crawls = P.crawls(spark, base_dir)
+    crawls = P.crawls(spark, base_dir).checkpoint()
     store_arrivals(crawls, lines, lexicon, f"{root}/batch")
 
     sides = []

@@ -26,6 +26,12 @@ def plan(spark, frame):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
 
 
+def test_a_message_is_parsed_once(spark, folder):
+    crawls = posts.crawls(spark, folder)
+    assert [(r["crawl_id"], r["message_id"], r["gcs_path"]) for r in crawls.collect()] == [("A", "m2", "p/a")]
+    assert plan(spark, crawls).count("parseJson") == 1
+
+
 def test_a_batch_of_messages_is_decoded_once(spark, folder, tmp_path, monkeypatch):
     decoded = []
     decode = streaming.M.decode_payloads
