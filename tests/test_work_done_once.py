@@ -40,6 +40,14 @@ def test_a_batch_of_messages_is_decoded_once(spark, folder, tmp_path, monkeypatc
     assert (summary["posts_mapped"], len(decoded)) == (8, 1)
 
 
+def test_media_are_found_once(spark, folder, tmp_path, monkeypatch):
+    written = []
+    append = media_batch.append_new
+    monkeypatch.setattr(media_batch, "append_new", lambda rows, *args, **options: written.append(rows) or append(rows, *args, **options))
+    assert [r["items"] for r in runs.media_batch_job(spark, folder, str(tmp_path)).collect()] == [16]
+    assert len(written) == 2 and not any("webVideoUrl" in plan(spark, rows) for rows in written)
+
+
 def test_days_of_a_month_are_archived_by_one_task(spark, folder, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
