@@ -37,7 +37,8 @@ def ingest_from_spec_files(spark: SparkSession, base_dir: str, spec_dir: str = s
     """
     out = OutputLayout(output_dir) if output_dir else default_output(spark, base_dir, "spec_files")
     specs = read_specs(spark, spec_dir)
-    posts = P.supported_posts(spark, base_dir, specs).checkpoint()  # parsed once for all platforms
+    crawls = P.crawls(spark, base_dir).where(F.col("platform").isin(*specs)).checkpoint()  # to find their lines, and for the context
+    posts = P.crawl_posts_from_crawls(crawls, read_table(spark, base_dir, "snapshot_lines")).checkpoint()  # parsed once for all platforms
     lexicon = read_table(spark, base_dir, "lexicon")
     result = None
     for platform, spec in specs.items():

@@ -48,6 +48,14 @@ def test_media_are_found_once(spark, folder, tmp_path, monkeypatch):
     assert len(written) == 2 and not any("webVideoUrl" in plan(spark, rows) for rows in written)
 
 
+def test_crawls_are_decoded_before_their_posts_are_read(spark, folder, tmp_path, monkeypatch):
+    used = []
+    attach = posts.crawl_posts_from_crawls
+    monkeypatch.setattr(posts, "crawl_posts_from_crawls", lambda crawls, lines: used.append(crawls) or attach(crawls, lines))
+    assert spec_files.ingest_from_spec_files(spark, folder, output_dir=str(tmp_path)).count() == 8
+    assert [plan(spark, crawls).count("parseJson") for crawls in used] == [0]
+
+
 def test_days_of_a_month_are_archived_by_one_task(spark, folder, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
